@@ -50,14 +50,22 @@ def is_number_text(c: Column | str) -> Column:
 
 def number_or_null(c: Column | str) -> Column:
     """The number a cell holds, else NULL (NaN, MM, Dry, blanks, words, inf)."""
-    t = strip_text(c)
+    return number_from_stripped(strip_text(c))
+
+
+def number_from_stripped(t: Column) -> Column:
+    """:func:`number_or_null` for text that is already stripped."""
     v = t.try_cast("double")
     return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(v) < F.lit(_POS_INF)), v)
 
 
 def whole_number_or_null(c: Column | str) -> Column:
     """A whole number as a long ('1400' and '1400.0' both give 1400), else NULL."""
-    v = number_or_null(c)
+    return whole_from_number(number_or_null(c))
+
+
+def whole_from_number(v: Column) -> Column:
+    """A parsed double as a long when it is a whole number, else NULL."""
     return F.when((v % 1) == 0, v.try_cast("long"))
 
 
@@ -97,25 +105,39 @@ def station_timestamp(c: Column | str) -> Column:
     optional ``Z`` or ``±HH:MM`` offset, after trimming. Offsets are
     removed by converting to UTC. Anything else gives NULL.
     """
-    t = strip_text(c)
-    ok = t.rlike(STATION_TIME_PATTERN)
+    return station_timestamp_from_stripped(strip_text(c))
+
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, STATION_TIME_PATTERN, i)
+def station_timestamp_from_stripped(t: Column) -> Column:
+    """:func:`station_timestamp` for text that is already stripped.
 
-    sec_text = F.when(part(7) == "", F.lit("0")).otherwise(F.concat(part(7), part(8)))
-    seconds = sec_text.try_cast("decimal(16,6)")
+    One regular expression validates the layout; the fields then sit at
+    fixed positions and are cut out with plain substrings.
+    """
+    ok = t.rlike(STATION_TIME_PATTERN)
+    n = F.length(t)
+
+    def cut(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    def cut_end(back: int, length: int) -> Column:
+        return t.substr(n - F.lit(back), F.lit(length))
+
+    # A zone offset, when present, is the last six characters: sign, HH, ':', MM.
+    sign_char = cut_end(5, 1)
+    has_zone = sign_char.isin("+", "-")
+    off_h = cut_end(4, 2).try_cast("int")
+    off_m = cut_end(1, 2).try_cast("int")
+    has_sec = F.substring(t, 17, 1) == ":"
+    frac = F.regexp_extract(t, r"^.{19}(\.[0-9]+)", 1)
+    seconds = F.when(has_sec, F.concat(F.substring(t, 18, 2), frac)).otherwise(F.lit("0")).try_cast(
+        "decimal(16,6)")
     sec_ok = F.coalesce(seconds < 60, F.lit(False))
-    local = timestamp_from_parts(
-        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"),
-        seconds.try_cast("decimal(8,6)"))
-    zone = part(9)
-    off_h = part(11).try_cast("int")
-    off_m = part(12).try_cast("int")
-    off_ok = (zone == "") | (zone == "Z") | (_in_range(off_h, 0, 23) & _in_range(off_m, 0, 59))
-    sign = F.when(part(10) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
+    local = timestamp_from_parts(cut(1, 4), cut(6, 2), cut(9, 2), cut(12, 2), cut(15, 2),
+                                 seconds.try_cast("decimal(8,6)"))
+    sign = F.when(sign_char == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_min = F.when(has_zone, sign * (off_h * 60 + off_m)).otherwise(F.lit(0))
+    off_ok = ~has_zone | (_in_range(off_h, 0, 23) & _in_range(off_m, 0, 59))
     utc = F.timestamp_add("MINUTE", -offset_min, local)
     return F.when(ok & sec_ok & off_ok, utc)
 

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.geo import wrap_longitude
 from tidemark.functions.text import (
-    hhmm_timestamp, label_token, number_or_null, season_timestamp, station_timestamp,
-    whole_number_or_null,
+    hhmm_timestamp, label_token, number_from_stripped, season_timestamp,
+    station_timestamp_from_stripped, strip_text, whole_from_number,
 )
+from tidemark.operators.barrier import pin
 from tidemark.operators.dedup import keep_first
 from tidemark.schema import (
     BATCH_COLUMNS, DRIFTING_CONFIDENCE, DRIFTING_FEATURE, DRIFTING_SOURCE_REFERENCE,
@@ -70,28 +71,33 @@ def tag_drifting(raw: DataFrame, dataset_id: int | None,
     Time is checked first: date parts and HHMM must be whole numbers forming
     a real date-time. Then position: both coordinates must be numbers and
     the latitude within ±90.
+
+    Parsing is staged (strip, then number, then whole number, then time) so
+    each regular expression runs once per cell.
     """
-    y, mo, d, t = (whole_number_or_null(c) for c in ("year", "month", "day", "time"))
-    lat = number_or_null("latitude")
-    lon = number_or_null("longitude")
-    parsed = raw.select(
-        F.col(order_col).alias(REF),
-        F.col("buoy_id") if "buoy_id" in raw.columns else F.lit(None).cast("string").alias("buoy_id"),
-        y.alias("_y"), mo.alias("_mo"), d.alias("_d"), t.alias("_t"),
-        hhmm_timestamp(y, mo, d, t).alias("_ts"),
-        lat.alias("_lat"), lon.alias("_lon"),
-        number_or_null("water_temp").alias("_value"),
-    )
+    fields = ("year", "month", "day", "time", "latitude", "longitude", "water_temp")
+    buoy = F.col("buoy_id") if "buoy_id" in raw.columns else F.lit(None).cast("string")
+    stage = raw.select(F.col(order_col).alias(REF), buoy.alias("buoy_id"),
+                       *[strip_text(c).alias(f"_s_{c}") for c in fields])
+    stage = stage.select(REF, "buoy_id", *[number_from_stripped(F.col(f"_s_{c}")).alias(f"_n_{c}")
+                                            for c in fields])
+    stage = stage.select(REF, "buoy_id", *[whole_from_number(F.col(f"_n_{c}")).alias(f"_w_{c}")
+                                            for c in ("year", "month", "day", "time")],
+                         F.col("_n_latitude").alias("_lat"), F.col("_n_longitude").alias("_lon"),
+                         F.col("_n_water_temp").alias("_value"))
+    y, mo, d, t = (F.col(f"_w_{c}") for c in ("year", "month", "day", "time"))
+    stage = stage.withColumn("_ts", hhmm_timestamp(y, mo, d, t))
     ts, plat, plon = F.col("_ts"), F.col("_lat"), F.col("_lon")
     reason = (F.when(ts.isNull(), F.lit("time"))
               .when(plat.isNull() | plon.isNull() | (F.abs(plat) > 90), F.lit("position")))
-    source_id = F.concat(F.lit("DRIFTING_"), F.col("_y").cast("string"), F.col("_mo").cast("string"),
-                         F.col("_d").cast("string"), F.lit("_"), F.col("_t").cast("string"))
-    return parsed.select(
+    source_id = F.concat(F.lit("DRIFTING_"), y.cast("string"), mo.cast("string"),
+                         d.cast("string"), F.lit("_"), t.cast("string"))
+    tagged = stage.select(
         F.col(REF), F.col("buoy_id"), reason.alias(REASON),
         *_batch(ts, plat, plon, _geom(wrap_longitude(plon), plat), source_id,
                 DRIFTING_FEATURE, F.col("_value"), F.lit(source_reference), dataset_id,
                 DRIFTING_CONFIDENCE))
+    return pin(tagged, REASON)
 
 
 def load_drifting(raw: DataFrame, dataset_id: int | None,
@@ -117,22 +123,22 @@ def tag_station(raw: DataFrame, stations: DataFrame, dataset_id: int | None,
         F.col("latitude").cast("double").alias("_lat"),
         F.col("longitude").cast("double").alias("_lon"),
         F.col("source_reference").alias("_ref"))
-    parsed = raw.select(
-        F.col(order_col).alias(REF), F.col("station_code"),
-        station_timestamp("timestamp").alias("_ts"),
-        number_or_null("water_temp").alias("_value"),
-        *([F.col("received_at")] if "received_at" in raw.columns else []),
-    )
-    joined = parsed.join(st, parsed["station_code"] == st["_code"], "left")
+    extra = ["received_at"] if "received_at" in raw.columns else []
+    stage = raw.select(F.col(order_col).alias(REF), "station_code", *extra,
+                       strip_text("timestamp").alias("_s_ts"), strip_text("water_temp").alias("_s_v"))
+    stage = stage.select(REF, "station_code", *extra,
+                         station_timestamp_from_stripped(F.col("_s_ts")).alias("_ts"),
+                         number_from_stripped(F.col("_s_v")).alias("_value"))
+    joined = stage.join(st, stage["station_code"] == st["_code"], "left")
     ts, lat, lon = F.col("_ts"), F.col("_lat"), F.col("_lon")
     reason = (F.when(ts.isNull(), F.lit("time"))
               .when(lat.isNull() | lon.isNull(), F.lit("position")))
     source_id = F.concat(F.col("station_code"), F.lit("_"), F.date_format(ts, "yyyy-MM-dd HH:mm:ss"))
-    extra = [F.col("received_at")] if "received_at" in raw.columns else []
-    return joined.select(
+    tagged = joined.select(
         F.col(REF), F.col("station_code"), *extra, reason.alias(REASON),
         *_batch(ts, lat, lon, _geom(lon, lat), source_id, STATION_FEATURE,
                 F.col("_value"), F.col("_ref"), dataset_id, STATION_CONFIDENCE))
+    return pin(tagged, REASON)
 
 
 def load_station(raw: DataFrame, stations: DataFrame, dataset_id: int | None,
@@ -149,28 +155,33 @@ def seasonal_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if "monsoon" in c.lower()]
 
 
-def unpivot_wells(raw: DataFrame, order_col: str = "row_no") -> DataFrame:
+def unpivot_wells(raw: DataFrame, order_col: str = "row_no", carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per well line and seasonal column; empty cells kept as NULL.
 
     Columns: row_no, well_id, latitude, longitude (raw text), season_label,
-    raw_value, and column_pos (position of the seasonal column).
+    raw_value, column_pos (position of the seasonal column), season_ts and
+    token (the column's season date and id token), plus any ``carry``
+    columns. The last two depend only on the column name, so Catalyst folds
+    them to constants: they are computed once per column, not per cell.
     """
     seasons = seasonal_columns(raw)
     if not seasons:
         raise ValueError("no seasonal column (name containing 'monsoon') in the well survey")
-    # One struct per cell; explode keeps NULL cells, and carries the column
+    # One struct per cell; inline keeps NULL cells, and carries the column
     # position so that ties on row number resolve in file order.
     cells = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(name).alias("label"),
-                               F.col(f"`{name}`").cast("string").alias("value"))
+                               F.col(f"`{name}`").cast("string").alias("value"),
+                               season_timestamp(F.lit(name)).alias("season_ts"),
+                               label_token(F.lit(name)).alias("token"))
                       for i, name in enumerate(seasons)])
     return raw.select(
         F.col(order_col).alias("row_no"), F.col("well_id"),
         F.col("latitude").cast("string").alias("latitude"),
-        F.col("longitude").cast("string").alias("longitude"),
+        F.col("longitude").cast("string").alias("longitude"), *carry,
         F.inline(cells)).select(
         "row_no", "well_id", "latitude", "longitude",
         F.col("label").alias("season_label"), F.col("value").alias("raw_value"),
-        F.col("pos").alias(SUBORDER))
+        F.col("pos").alias(SUBORDER), "season_ts", "token", *carry)
 
 
 def tag_wells(raw: DataFrame, dataset_id: int | None,
@@ -179,25 +190,25 @@ def tag_wells(raw: DataFrame, dataset_id: int | None,
     """Unpivot the well survey, parse each cell and tag drop reasons.
 
     Position is checked first (both coordinates must be numbers), then the
-    season date from the column label.
+    season date from the column label. Coordinates are parsed once per well
+    line, before the unpivot multiplies the rows.
     """
-    long = unpivot_wells(raw, order_col)
-    lat = number_or_null("latitude")
-    lon = number_or_null("longitude")
-    ts = season_timestamp("season_label")
-    parsed = long.select(
-        F.col("row_no").alias(REF), F.col("season_label").alias(SEASON), F.col(SUBORDER),
-        F.coalesce(F.col("well_id"), F.lit("nan")).alias("_well"),
-        lat.alias("_lat"), lon.alias("_lon"), ts.alias("_ts"),
-        number_or_null("raw_value").alias("_value"))
+    lines = raw.select("*", number_from_stripped(strip_text("latitude")).alias("_lat"),
+                       number_from_stripped(strip_text("longitude")).alias("_lon"))
+    parsed = (unpivot_wells(lines, order_col, ("_lat", "_lon"))
+              .select(F.col("row_no").alias(REF), F.col("season_label").alias(SEASON), F.col(SUBORDER),
+                      F.coalesce(F.col("well_id"), F.lit("nan")).alias("_well"), "_lat", "_lon",
+                      F.col("season_ts").alias("_ts"), "token",
+                      number_from_stripped(strip_text("raw_value")).alias("_value")))
     plat, plon, pts = F.col("_lat"), F.col("_lon"), F.col("_ts")
     reason = (F.when(plat.isNull() | plon.isNull(), F.lit("position"))
               .when(pts.isNull(), F.lit("time")))
-    source_id = F.concat(F.col("_well"), F.lit("_"), label_token(F.col(SEASON)))
-    return parsed.select(
+    source_id = F.concat(F.col("_well"), F.lit("_"), F.col("token"))
+    tagged = parsed.select(
         F.col(REF), F.col(SEASON), F.col(SUBORDER), reason.alias(REASON),
         *_batch(pts, plat, plon, _geom(plon, plat), source_id, WELL_FEATURE,
                 F.col("_value"), F.lit(source_reference), dataset_id, WELL_CONFIDENCE))
+    return pin(tagged, REASON)
 
 
 def load_wells(raw: DataFrame, dataset_id: int | None,

@@ -413,3 +413,128 @@ def resume_interrupted_load_job(spark: SparkSession, tables_dir: str) -> DataFra
             pass
     appended = run_full_load(spark, store, raw, DEFAULT_LOAD_TS)
     return appended.drop("signal_id")
+
+
+# --- Reference SQL (DuckDB) for the single-source loads -----------------------
+# Each mirrors the rules of its normaliser independently of the Spark code:
+# text is stripped, numbers must be finite plain or exponent decimals, and the
+# first row in file order wins per natural key.
+
+LOAD_DRIFTING_BUOYS_SQL = r"""
+WITH s AS (
+  SELECT row_no,
+         regexp_replace(year, '^\s+|\s+$', '', 'g') AS y, regexp_replace(month, '^\s+|\s+$', '', 'g') AS mo,
+         regexp_replace(day, '^\s+|\s+$', '', 'g') AS d, regexp_replace("time", '^\s+|\s+$', '', 'g') AS t,
+         regexp_replace(latitude, '^\s+|\s+$', '', 'g') AS la, regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS lo,
+         regexp_replace(water_temp, '^\s+|\s+$', '', 'g') AS v
+  FROM buoy_tracks),
+n AS (
+  SELECT row_no,
+    CASE WHEN regexp_full_match(y, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(y AS DOUBLE) END AS y,
+    CASE WHEN regexp_full_match(mo, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(mo AS DOUBLE) END AS mo,
+    CASE WHEN regexp_full_match(d, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(d AS DOUBLE) END AS d,
+    CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t AS DOUBLE) END AS t,
+    CASE WHEN regexp_full_match(la, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(la AS DOUBLE) END AS la,
+    CASE WHEN regexp_full_match(lo, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(lo AS DOUBLE) END AS lo,
+    CASE WHEN regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND isfinite(TRY_CAST(v AS DOUBLE)) THEN TRY_CAST(v AS DOUBLE) END AS v
+  FROM s),
+w AS (
+  SELECT row_no, la, lo, v,
+    CASE WHEN y = floor(y) AND abs(y) < 1e15 THEN CAST(y AS BIGINT) END AS y,
+    CASE WHEN mo = floor(mo) AND abs(mo) < 1e15 THEN CAST(mo AS BIGINT) END AS mo,
+    CASE WHEN d = floor(d) AND abs(d) < 1e15 THEN CAST(d AS BIGINT) END AS d,
+    CASE WHEN t = floor(t) AND abs(t) < 1e15 THEN CAST(t AS BIGINT) END AS t
+  FROM n),
+p AS (
+  SELECT *,
+    CASE WHEN y BETWEEN 1 AND 9999 AND t >= 0 AND t // 100 BETWEEN 0 AND 23 AND t % 100 BETWEEN 0 AND 59
+              AND mo BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31
+         THEN TRY_CAST(lpad(CAST(y AS VARCHAR), 4, '0') || '-' || lpad(CAST(mo AS VARCHAR), 2, '0') || '-'
+                       || lpad(CAST(d AS VARCHAR), 2, '0') || ' ' || lpad(CAST(t // 100 AS VARCHAR), 2, '0') || ':'
+                       || lpad(CAST(t % 100 AS VARCHAR), 2, '0') || ':00' AS TIMESTAMP) END AS ts
+  FROM w),
+ready AS (
+  SELECT row_no, 'DRIFTING_' || y || mo || d || '_' || t AS source_id, ts AS "timestamp", la AS latitude,
+         lo AS longitude, v AS normalized_value
+  FROM p WHERE ts IS NOT NULL AND la IS NOT NULL AND lo IS NOT NULL AND abs(la) <= 90),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, "timestamp", latitude, longitude ORDER BY row_no) AS rn
+  FROM ready)
+SELECT source_id, "timestamp", latitude, longitude,
+       {'lon': ((longitude + 180) % 360 + 360) % 360 - 180, 'lat': latitude} AS geom,
+       'drifting_buoy_reading' AS feature_type, normalized_value, 'NOAA Drifting Buoy' AS source_reference,
+       (SELECT CAST(max(dataset_id) + 1 AS INTEGER) FROM dataset_registry) AS dataset_id,
+       CAST(0.8 AS DOUBLE) AS confidence_score
+FROM ranked WHERE rn = 1
+"""
+
+LOAD_STATION_READINGS_SQL = r"""
+WITH s AS (
+  SELECT line_no, station_code, regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS t,
+         regexp_replace(water_temp, '^\s+|\s+$', '', 'g') AS v
+  FROM station_readings),
+p AS (
+  SELECT line_no, station_code,
+    CASE WHEN regexp_full_match(t, '([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.[0-9]+)?)?(Z|([+-])([0-9]{2}):([0-9]{2}))?')
+         THEN TRY_CAST(substr(t, 1, 10) || ' ' || substr(t, 12, 5) || ':' ||
+                       CASE WHEN substr(t, 17, 1) = ':' THEN substr(t, 18, 2) ELSE '00' END AS TIMESTAMP)
+              - to_minutes(CASE WHEN substr(t, length(t) - 5, 1) IN ('+', '-')
+                                THEN (CASE WHEN substr(t, length(t) - 5, 1) = '-' THEN -1 ELSE 1 END)
+                                     * (CAST(substr(t, length(t) - 4, 2) AS BIGINT) * 60 + CAST(substr(t, length(t) - 1, 2) AS BIGINT))
+                                ELSE 0 END)
+    END AS ts,
+    CASE WHEN regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND isfinite(TRY_CAST(v AS DOUBLE)) THEN TRY_CAST(v AS DOUBLE) END AS v
+  FROM s),
+ready AS (
+  SELECT p.line_no, p.station_code || '_' || strftime(p.ts, '%Y-%m-%d %H:%M:%S') AS source_id, p.ts AS "timestamp",
+         st.latitude, st.longitude, p.v AS normalized_value, st.source_reference
+  FROM p JOIN stations st ON st.station_code = p.station_code
+  WHERE p.ts IS NOT NULL AND st.latitude IS NOT NULL AND st.longitude IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, "timestamp", latitude, longitude ORDER BY line_no) AS rn
+  FROM ready)
+SELECT source_id, "timestamp", latitude, longitude, {'lon': longitude, 'lat': latitude} AS geom,
+       'meteorological_buoy_reading' AS feature_type, normalized_value, source_reference,
+       (SELECT CAST(max(dataset_id) + 1 AS INTEGER) FROM dataset_registry) AS dataset_id,
+       CAST(0.85 AS DOUBLE) AS confidence_score
+FROM ranked WHERE rn = 1
+"""
+
+LOAD_WELL_LEVELS_SQL = r"""
+WITH w AS (SELECT * EXCLUDE (block) FROM well_levels),
+u AS (FROM w UNPIVOT INCLUDE NULLS (raw_value FOR season_label IN (COLUMNS('(?i).*monsoon.*')))),
+s AS (
+  SELECT row_no, coalesce(well_id, 'nan') AS well, season_label,
+         regexp_replace(latitude, '^\s+|\s+$', '', 'g') AS la, regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS lo,
+         regexp_replace(raw_value, '^\s+|\s+$', '', 'g') AS v,
+         string_split(trim(split_part(season_label, '(', 1)), '_') AS parts
+  FROM u),
+p AS (
+  SELECT row_no, well, season_label,
+    CASE WHEN regexp_full_match(la, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(la AS DOUBLE) END AS la,
+    CASE WHEN regexp_full_match(lo, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(lo AS DOUBLE) END AS lo,
+    CASE WHEN regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND isfinite(TRY_CAST(v AS DOUBLE)) THEN TRY_CAST(v AS DOUBLE) END AS v,
+    CASE WHEN regexp_full_match(trim(parts[-1]), '[+-]?[0-9]+') AND TRY_CAST(trim(parts[-1]) AS BIGINT) BETWEEN 1 AND 9999
+         THEN CASE WHEN contains(lower(parts[1]), 'pre')
+                   THEN make_timestamp(CAST(trim(parts[-1]) AS BIGINT), 6, 1, 0, 0, 0)
+                   WHEN contains(lower(parts[1]), 'post')
+                   THEN make_timestamp(CAST(trim(parts[-1]) AS BIGINT), 11, 1, 0, 0, 0) END
+    END AS ts
+  FROM s),
+ready AS (
+  SELECT row_no, well || '_' || regexp_replace(season_label, '[^\p{L}\p{N}_]', '', 'g') AS source_id,
+         ts AS "timestamp", la AS latitude, lo AS longitude, v AS normalized_value
+  FROM p WHERE la IS NOT NULL AND lo IS NOT NULL AND ts IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, "timestamp", latitude, longitude ORDER BY row_no) AS rn
+  FROM ready)
+SELECT source_id, "timestamp", latitude, longitude, {'lon': longitude, 'lat': latitude} AS geom,
+       'groundwater_level' AS feature_type, normalized_value,
+       'ATAL JAL Disclosed Ground Water Level India 2015-2022' AS source_reference,
+       (SELECT CAST(max(dataset_id) + 1 AS INTEGER) FROM dataset_registry) AS dataset_id,
+       CAST(0.9 AS DOUBLE) AS confidence_score
+FROM ranked WHERE rn = 1
+"""
