@@ -16,7 +16,7 @@ from tidemark.functions.numeric import round3, whole_km
 from tidemark.operators.spatial_join import distance_join
 from tidemark.plans.signal_reports import month_start
 from tidemark.schema import SIGNAL_COLUMNS
-from tidemark.sources.tables import read_signals, read_table
+from tidemark.sources.tables import read_signals, read_table, spread
 
 Q1_CENTRE = (72.8777, 19.0760)  # longitude, latitude
 Q1_RADIUS_M = 1_000_000.0
@@ -29,8 +29,8 @@ REGION_END = "2022-12-31 00:00:00"
 def within_radius(signals: DataFrame, lon0: float, lat0: float, radius_m: float,
                   out: str = "distance_m") -> DataFrame:
     """Signals with non-NULL geom within the radius, with the distance added."""
-    boxed = signals.where(F.col("geom").isNotNull()
-                          & radius_box("geom.lat", "geom.lon", lat0, lon0, radius_m))
+    boxed = spread(signals.where(F.col("geom").isNotNull()
+                                 & radius_box("geom.lat", "geom.lon", lat0, lon0, radius_m)))
     d = with_geodesic_distance(boxed, "geom.lat", "geom.lon", lat0, lon0, out)
     return d.where(F.col(out) <= F.lit(float(radius_m)))
 
@@ -58,7 +58,7 @@ def region_time_search(signals: DataFrame, lon0: float = REGION_CENTRE[0], lat0:
 def geodesic_distance(signals: DataFrame, lon0: float = Q1_CENTRE[0],
                       lat0: float = Q1_CENTRE[1]) -> DataFrame:
     """Metres from every signal with a point to the given point."""
-    base = signals.where(F.col("geom").isNotNull()).select("signal_id", "geom")
+    base = spread(signals.where(F.col("geom").isNotNull()).select("signal_id", "geom"))
     return with_geodesic_distance(base, "geom.lat", "geom.lon", lat0, lon0, "distance_m").select(
         "signal_id", "distance_m")
 

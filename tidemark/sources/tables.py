@@ -17,6 +17,22 @@ from tidemark.session import table_path
 RAW_ORDER_COLUMNS = {"buoy_tracks": "row_no", "well_levels": "row_no", "station_readings": "line_no"}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it arrives in fewer splits than cores.
+
+    A table stored as one large file with a single row group is read by a
+    single task, which then also runs every per-row expression up to the
+    first shuffle. When the scan has fewer partitions than the default
+    parallelism, a round-robin repartition spreads the rows; tables that
+    already arrive in many splits (the normal case at scale) are left alone.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder, as stored."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -28,9 +44,13 @@ def as_text(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw input table with every field as text (file-order and arrival columns kept)."""
+    """A raw input table with every field as text (file-order and arrival columns kept).
+
+    Raw rows go through regular-expression parsing, so the scan is spread
+    over the cores when it arrives in too few splits.
+    """
     keep = tuple(c for c in (RAW_ORDER_COLUMNS.get(name), "received_at") if c)
-    return as_text(read_table(spark, tables_dir, name), keep)
+    return spread(as_text(read_table(spark, tables_dir, name), keep))
 
 
 def conform_signals(df: DataFrame) -> DataFrame:
