@@ -123,7 +123,7 @@ def tag_station(raw: DataFrame, stations: DataFrame, dataset_id: int | None,
         F.col("latitude").cast("double").alias("_lat"),
         F.col("longitude").cast("double").alias("_lon"),
         F.col("source_reference").alias("_ref"))
-    extra = ["received_at"] if "received_at" in raw.columns else []
+    extra = [c for c in ("received_at", "_arrival") if c in raw.columns]
     stage = raw.select(F.col(order_col).alias(REF), "station_code", *extra,
                        strip_text("timestamp").alias("_s_ts"), strip_text("water_temp").alias("_s_v"))
     stage = stage.select(REF, "station_code", *extra,
