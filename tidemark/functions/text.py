@@ -30,9 +30,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from both ends of a text cell: space, tab, newline,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_text(c: Column | str) -> Column:
     """Text with leading and trailing whitespace removed (tabs included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_missing_text(c: Column | str) -> Column:

@@ -245,31 +245,57 @@ def normalized_batch(raw: RawInputs, ids: tuple[int, int, int]) -> DataFrame:
             .unionByName(load_wells(raw.well_levels, ids[2])))
 
 
-def stage_counts(spark: SparkSession, raw: RawInputs, ids: tuple[int, int, int],
-                 stored: DataFrame) -> DataFrame:
-    """(source, stage, row_count) for every normalisation stage of each source."""
-    rows = []
+FEATURE_SOURCE = {"drifting_buoy_reading": "drifting", "meteorological_buoy_reading": "station",
+                  "groundwater_level": "wells"}
+
+
+def reason_counts(raw: RawInputs, ids: tuple[int, int, int]) -> dict[str, dict[str, int]]:
+    """Raw rows (cells), time drops and position drops per source, in one job."""
     tagged = tagged_sources(raw, ids)
+    parts = [tagged[s].select(F.lit(s).alias("source"), REASON) for s in SOURCES]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = union.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(REASON) == "time").alias("time"),
+        F.count_if(F.col(REASON) == "position").alias("position")).collect()
+    out = {s: {"n": 0, "time": 0, "position": 0} for s in SOURCES}
+    for r in rows:
+        out[r["source"]] = {"n": r["n"], "time": r["time"], "position": r["position"]}
+    return out
+
+
+def per_source_counts(df: DataFrame) -> dict[str, int]:
+    """Rows per source of a batch of signals (by feature type)."""
+    out = {s: 0 for s in SOURCES}
+    for r in df.groupBy("feature_type").agg(F.count(F.lit(1)).alias("n")).collect():
+        out[FEATURE_SOURCE.get(r["feature_type"], r["feature_type"])] = r["n"]
+    return out
+
+
+def stage_rows(raw: RawInputs, reasons: dict, kept: dict, inserted: dict) -> list[tuple]:
+    """(source, stage, row_count) rows from the counts of each step."""
+    rows = []
+    n_cols = len(seasonal_columns(raw.well_levels))
     for source in SOURCES:
-        t = tagged[source]
-        agg = t.agg(F.count(F.lit(1)).alias("n"),
-                    F.count_if(F.col(REASON) == "time").alias("time"),
-                    F.count_if(F.col(REASON) == "position").alias("position")).first()
-        kept = _kept(source, t)
-        keys = stored.where(F.col("source_id").isNotNull()).select(*NATURAL_KEY).distinct()
-        flagged = kept.join(keys.withColumn("_stored", F.lit(True)), NATURAL_KEY, "left")
-        kc = flagged.agg(F.count(F.lit(1)).alias("kept"),
-                         F.count_if(F.col("_stored").isNotNull()).alias("stored")).first()
-        ready = agg["n"] - agg["time"] - agg["position"]
+        c = reasons[source]
+        ready = c["n"] - c["time"] - c["position"]
         if source == "wells":
-            n_cols = len(seasonal_columns(raw.well_levels))
-            rows += [(source, "raw", agg["n"] // max(n_cols, 1)), (source, "seasonal_columns", n_cols),
-                     (source, "unpivoted", agg["n"])]
+            rows += [(source, "raw", c["n"] // max(n_cols, 1)), (source, "seasonal_columns", n_cols),
+                     (source, "unpivoted", c["n"])]
         else:
-            rows.append((source, "raw", agg["n"]))
-        rows += [(source, "no_time", agg["time"]), (source, "no_position", agg["position"]),
-                 (source, "ready", ready), (source, "duplicates", ready - kc["kept"]),
-                 (source, "already_stored", kc["stored"]), (source, "inserted", kc["kept"] - kc["stored"])]
+            rows.append((source, "raw", c["n"]))
+        rows += [(source, "no_time", c["time"]), (source, "no_position", c["position"]),
+                 (source, "ready", ready), (source, "duplicates", ready - kept[source]),
+                 (source, "already_stored", kept[source] - inserted[source]),
+                 (source, "inserted", inserted[source])]
+    return rows
+
+
+def stage_counts(spark: SparkSession, raw: RawInputs, ids: tuple[int, int, int],
+                 stored: DataFrame) -> DataFrame:
+    """(source, stage, row_count) for every normalisation stage of each source."""
+    batch = stable(normalized_batch(raw, ids))
+    fresh = new_signals_only(batch, stored_keys_near(batch, stored))
+    rows = stage_rows(raw, reason_counts(raw, ids), per_source_counts(batch), per_source_counts(fresh))
     return spark.createDataFrame(rows, "source string, stage string, row_count long")
 
 
@@ -344,10 +370,14 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
             raise LoadInterrupted("batch")
         rows = assign_ids(fresh, max_signal_id(stored), already_stable=True).withColumn(
             "created_at", F.lit(load_ts).cast("timestamp_ntz")).select(*SIGNAL_COLUMNS)
-        rows = stable(rows)
         problems = signal_violations(rows, store.registry())
         if not problems.isEmpty():
             raise BatchInvalid(f"{problems.count()} constraint violations in the batch")
+        # Stage counts are known now. They are committed before the signals, so a
+        # restart that finds the signals committed also finds the counts.
+        counts = stage_rows(raw, reason_counts(raw, ids), per_source_counts(batch), per_source_counts(fresh))
+        store.commit("pending_stage_counts", spark.createDataFrame(
+            counts, "source string, stage string, row_count long"), run)
         store.commit("signals", rows, run)
     if stop_after == "append":
         raise LoadInterrupted("append")
@@ -357,8 +387,7 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
     if not store.is_committed("load_summary", run):
         store.commit("load_summary", load_summary(spark, appended, ids, load_ts), run)
     if not store.is_committed("stage_counts", run):
-        before = store.signals().where(F.col("created_at") != F.lit(load_ts).cast("timestamp_ntz"))
-        store.commit("stage_counts", stage_counts(spark, raw, ids, before), run)
+        store.commit("stage_counts", store.read_commit("pending_stage_counts", run), run)
     if stop_after == "audit":
         raise LoadInterrupted("audit")
     return appended

@@ -29,8 +29,9 @@ REGION_END = "2022-12-31 00:00:00"
 def within_radius(signals: DataFrame, lon0: float, lat0: float, radius_m: float,
                   out: str = "distance_m") -> DataFrame:
     """Signals with non-NULL geom within the radius, with the distance added."""
-    boxed = spread(signals.where(F.col("geom").isNotNull()
-                                 & radius_box("geom.lat", "geom.lon", lat0, lon0, radius_m)))
+    boxed = signals.where(F.col("geom").isNotNull()
+                          & radius_box("geom.lat", "geom.lon", lat0, lon0, radius_m))
+    boxed = spread(boxed, "signal_id" if "signal_id" in boxed.columns else None)
     d = with_geodesic_distance(boxed, "geom.lat", "geom.lon", lat0, lon0, out)
     return d.where(F.col(out) <= F.lit(float(radius_m)))
 
@@ -58,7 +59,7 @@ def region_time_search(signals: DataFrame, lon0: float = REGION_CENTRE[0], lat0:
 def geodesic_distance(signals: DataFrame, lon0: float = Q1_CENTRE[0],
                       lat0: float = Q1_CENTRE[1]) -> DataFrame:
     """Metres from every signal with a point to the given point."""
-    base = spread(signals.where(F.col("geom").isNotNull()).select("signal_id", "geom"))
+    base = spread(signals.where(F.col("geom").isNotNull()).select("signal_id", "geom"), "signal_id")
     return with_geodesic_distance(base, "geom.lat", "geom.lon", lat0, lon0, "distance_m").select(
         "signal_id", "distance_m")
 

@@ -17,19 +17,21 @@ from tidemark.session import table_path
 RAW_ORDER_COLUMNS = {"buoy_tracks": "row_no", "well_levels": "row_no", "station_readings": "line_no"}
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan over every core when it arrives in fewer splits than cores.
 
     A table stored as one large file with a single row group is read by a
     single task, which then also runs every per-row expression up to the
     first shuffle. When the scan has fewer partitions than the default
-    parallelism, a round-robin repartition spreads the rows; tables that
-    already arrive in many splits (the normal case at scale) are left alone.
-    Filters and column pruning still reach the scan below the repartition.
+    parallelism, the rows are spread by hashing ``key`` (a unique row
+    number, so a retried task gets the same rows without the local sort a
+    round-robin repartition needs); tables that already arrive in many
+    splits (the normal case at scale) are left alone. Filters and column
+    pruning still reach the scan below the repartition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.col(key)) if key else df.repartition(cores)
     return df
 
 
@@ -50,7 +52,7 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     over the cores when it arrives in too few splits.
     """
     keep = tuple(c for c in (RAW_ORDER_COLUMNS.get(name), "received_at") if c)
-    return spread(as_text(read_table(spark, tables_dir, name), keep))
+    return spread(as_text(read_table(spark, tables_dir, name), keep), RAW_ORDER_COLUMNS.get(name))
 
 
 def conform_signals(df: DataFrame) -> DataFrame:
