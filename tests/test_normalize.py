@@ -139,3 +139,23 @@ def test_loads_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, load_drifting(raw.repartition(1), 1).collect()))
     b = sorted(map(tuple, load_drifting(raw.repartition(7, F.col("row_no")), 1).collect()))
     assert a == b
+
+
+def test_empty_columns_are_dropped_but_required_ones_kept(spark):
+    from tidemark.operators.normalize import drop_empty_columns
+    raw = spark.createDataFrame([(r[0], r[1], r[2], None, r[4], r[5], r[6]) for r in STATION_ROWS], STATION_COLS)
+    kept, dropped = drop_empty_columns(raw, keep=("water_temp",))
+    assert dropped == ["visibility", "tide"]
+    assert "water_temp" in kept.columns and "visibility" not in kept.columns
+
+
+def test_empty_batch_writes_nothing(spark):
+    import tempfile
+    from tidemark.plans.load import load_into_store
+    from tidemark.sources.store import SignalStore
+    store = SignalStore(spark, tempfile.mkdtemp(prefix="empty-"))
+    raw = spark.createDataFrame([DRIFT_ROWS[4], DRIFT_ROWS[7]], DRIFT_COLS)
+    assert load_into_store(store, load_drifting(raw, 1), "c1") == 0
+    assert not store.is_committed("signals", "c1")
+    assert load_into_store(store, load_drifting(spark.createDataFrame(DRIFT_ROWS, DRIFT_COLS), 1), "c2") == 6
+    assert load_into_store(store, load_drifting(spark.createDataFrame(DRIFT_ROWS, DRIFT_COLS), 1), "c2") == 6

@@ -218,3 +218,27 @@ def load_wells(raw: DataFrame, dataset_id: int | None,
     ready = tag_wells(raw, dataset_id, source_reference, order_col).where(F.col(REASON).isNull())
     return keep_first(ready.select(REF, SUBORDER, *BATCH_COLUMNS), NATURAL_KEY,
                       [REF, SUBORDER]).select(*BATCH_COLUMNS)
+
+
+# --- Column and batch housekeeping -----------------------------------------
+
+def empty_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> list[str]:
+    """Columns of ``df`` with no value in any row (NULL or a missing-value token).
+
+    One aggregate pass; columns in ``keep`` (those a load needs) are never
+    reported, so a source whose readings are all missing still loads.
+    """
+    from tidemark.functions.text import is_missing_text
+    text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    cols = [c for c in df.columns if c not in keep]
+    if not cols:
+        return []
+    filled = df.agg(*[F.count_if(~is_missing_text(F.col(c)) if c in text else F.col(c).isNotNull()).alias(c)
+                      for c in cols]).first()
+    return [c for c in cols if filled[c] == 0]
+
+
+def drop_empty_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
+    """``df`` without its entirely empty columns, and the names that were dropped."""
+    dropped = empty_columns(df, keep)
+    return df.drop(*dropped), dropped

@@ -34,8 +34,8 @@ from tidemark.operators.ids import assign_ids, max_signal_id, stable
 from tidemark.operators.integrity import signal_violations
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.normalize import (
-    REASON, REF, SEASON, SUBORDER, load_drifting, load_station, load_wells, seasonal_columns,
-    tag_drifting, tag_station, tag_wells, unpivot_wells,
+    REASON, REF, SEASON, SUBORDER, empty_columns, load_drifting, load_station, load_wells,
+    seasonal_columns, tag_drifting, tag_station, tag_wells, unpivot_wells,
 )
 from tidemark.operators.registry import DEFAULT_SOURCES, register_datasets
 from tidemark.schema import BATCH_COLUMNS, NATURAL_KEY, SIGNAL_COLUMNS
@@ -49,6 +49,8 @@ DEFAULT_LOAD_TS = "2026-01-01 00:00:00"
 # Names of the three registrations of a run in the load summary.
 SUMMARY_NAMES = ("drifting_buoy", "met_buoy_51001", "groundwater")
 SOURCES = ("drifting", "station", "wells")
+# Station columns a load needs even when every cell is empty.
+STATION_REQUIRED = ("station_code", "line_no", "timestamp", "water_temp", "received_at")
 
 
 class LoadInterrupted(RuntimeError):
@@ -336,6 +338,20 @@ def load_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_counts(spark, raw, (None, None, None), read_signals(spark, tables_dir))
 
 
+def load_into_store(store: SignalStore, rows: DataFrame, commit_id: str, table: str = "signals") -> int:
+    """Append ``rows`` as one commit and return how many were written.
+
+    A batch with no rows writes nothing and returns 0; a commit that already
+    exists is not written again and counts its stored rows.
+    """
+    if store.is_committed(table, commit_id):
+        return store.read_commit(table, commit_id).count()
+    if rows.isEmpty():
+        return 0
+    store.commit(table, rows, commit_id)
+    return store.read_commit(table, commit_id).count()
+
+
 class BatchInvalid(RuntimeError):
     """The normalised batch breaks a signal constraint; nothing was written."""
 
@@ -361,6 +377,10 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
         raise LoadInterrupted("register")
 
     # 2-3. Batch and append, skipped when already committed.
+    if not store.is_committed("empty_columns", run):
+        dropped = empty_columns(raw.station_readings, keep=STATION_REQUIRED)
+        store.commit("empty_columns", spark.createDataFrame(
+            [("station_readings", c) for c in dropped], "table_name string, column_name string"), run)
     if not store.is_committed("signals", run):
         stored = store.signals()
         batch = stable(normalized_batch(raw, ids))
