@@ -234,6 +234,43 @@ def tagged_sources(raw: RawInputs, ids: tuple[int, int, int]) -> dict[str, DataF
     }
 
 
+def tagged_union(raw: RawInputs, ids: tuple[int, int, int]) -> DataFrame:
+    """Every raw row (well cell) of the three sources, parsed and tagged, in one frame.
+
+    Columns: source, row_ref, column_pos (0 outside wells), drop_reason and
+    the ten batch columns.
+    """
+    tagged = tagged_sources(raw, ids)
+    parts = []
+    for source in SOURCES:
+        sub = F.col(SUBORDER) if source == "wells" else F.lit(0)
+        parts.append(tagged[source].select(
+            F.lit(source).alias("source"), F.col(REF).cast("long").alias(REF), sub.cast("int").alias(SUBORDER),
+            F.col(REASON), *BATCH_COLUMNS))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def reason_counts_of(tagged: DataFrame) -> dict[str, dict[str, int]]:
+    """Raw rows, time drops and position drops per source of a tagged union."""
+    rows = tagged.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(REASON) == "time").alias("time"),
+        F.count_if(F.col(REASON) == "position").alias("position")).collect()
+    out = {s: {"n": 0, "time": 0, "position": 0} for s in SOURCES}
+    for r in rows:
+        out[r["source"]] = {"n": r["n"], "time": r["time"], "position": r["position"]}
+    return out
+
+
+def batch_of(tagged: DataFrame) -> DataFrame:
+    """Ready rows of a tagged union, first in file order per natural key.
+
+    The natural key contains the feature type, so the three sources never
+    share a key and one shuffle de-duplicates all of them.
+    """
+    ready = tagged.where(F.col(REASON).isNull()).select(REF, SUBORDER, *BATCH_COLUMNS)
+    return keep_first(ready, NATURAL_KEY, [REF, SUBORDER]).select(*BATCH_COLUMNS)
+
+
 def _kept(source: str, tagged: DataFrame) -> DataFrame:
     ready = tagged.where(F.col(REASON).isNull())
     order = [REF, SUBORDER] if source == "wells" else [REF]
@@ -251,20 +288,6 @@ FEATURE_SOURCE = {"drifting_buoy_reading": "drifting", "meteorological_buoy_read
                   "groundwater_level": "wells"}
 
 
-def reason_counts(raw: RawInputs, ids: tuple[int, int, int]) -> dict[str, dict[str, int]]:
-    """Raw rows (cells), time drops and position drops per source, in one job."""
-    tagged = tagged_sources(raw, ids)
-    parts = [tagged[s].select(F.lit(s).alias("source"), REASON) for s in SOURCES]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    rows = union.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(REASON) == "time").alias("time"),
-        F.count_if(F.col(REASON) == "position").alias("position")).collect()
-    out = {s: {"n": 0, "time": 0, "position": 0} for s in SOURCES}
-    for r in rows:
-        out[r["source"]] = {"n": r["n"], "time": r["time"], "position": r["position"]}
-    return out
-
-
 def per_source_counts(df: DataFrame) -> dict[str, int]:
     """Rows per source of a batch of signals (by feature type)."""
     out = {s: 0 for s in SOURCES}
@@ -295,9 +318,10 @@ def stage_rows(raw: RawInputs, reasons: dict, kept: dict, inserted: dict) -> lis
 def stage_counts(spark: SparkSession, raw: RawInputs, ids: tuple[int, int, int],
                  stored: DataFrame) -> DataFrame:
     """(source, stage, row_count) for every normalisation stage of each source."""
-    batch = stable(normalized_batch(raw, ids))
+    tagged = stable(tagged_union(raw, ids))
+    batch = stable(batch_of(tagged))
     fresh = new_signals_only(batch, stored_keys_near(batch, stored))
-    rows = stage_rows(raw, reason_counts(raw, ids), per_source_counts(batch), per_source_counts(fresh))
+    rows = stage_rows(raw, reason_counts_of(tagged), per_source_counts(batch), per_source_counts(fresh))
     return spark.createDataFrame(rows, "source string, stage string, row_count long")
 
 
@@ -383,7 +407,8 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
             [("station_readings", c) for c in dropped], "table_name string, column_name string"), run)
     if not store.is_committed("signals", run):
         stored = store.signals()
-        batch = stable(normalized_batch(raw, ids))
+        tagged = stable(tagged_union(raw, ids))
+        batch = stable(batch_of(tagged))
         keys = stored_keys_near(batch, stored)
         fresh = stable(new_signals_only(batch, keys))
         if stop_after == "batch":
@@ -395,7 +420,7 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
             raise BatchInvalid(f"{problems.count()} constraint violations in the batch")
         # Stage counts are known now. They are committed before the signals, so a
         # restart that finds the signals committed also finds the counts.
-        counts = stage_rows(raw, reason_counts(raw, ids), per_source_counts(batch), per_source_counts(fresh))
+        counts = stage_rows(raw, reason_counts_of(tagged), per_source_counts(batch), per_source_counts(fresh))
         store.commit("pending_stage_counts", spark.createDataFrame(
             counts, "source string, stage string, row_count long"), run)
         store.commit("signals", rows, run)
