@@ -9,7 +9,7 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import broadcast_if_small
@@ -119,3 +119,52 @@ def null_reading_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_source_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_source_history(read_registry(spark, tables_dir), read_signals(spark, tables_dir))
+
+
+# --- Reporting gaps against the declared cadence -------------------------------
+
+# Expected minutes between signals for the update frequencies a registry declares.
+CADENCE_MINUTES = {"10-minutely": 10, "hourly": 60, "daily": 1440}
+GAP_TOLERANCE = 3.0
+
+
+def registration_reporting_gaps(registry: DataFrame, signals: DataFrame,
+                                tolerance: float = GAP_TOLERANCE) -> DataFrame:
+    """Stalls of each registration longer than ``tolerance`` times its declared cadence.
+
+    Registrations declaring ``10-minutely``, ``hourly`` or ``daily`` are
+    checked; seasonal, unknown or missing frequencies are not. A gap is a
+    pair of consecutive distinct signal times of one registration farther
+    apart than the limit. Times are ordered inside (registration, day)
+    groups, and each day's first time is linked to the previous day's last
+    time through one summary row per registration and day, so a
+    registration holding most of the table is never ordered in one task.
+    """
+    cadence = F.create_map(*[x for k, v in CADENCE_MINUTES.items() for x in (F.lit(k), F.lit(v))])
+    regs = (registry.select("dataset_id", "source", "update_frequency",
+                            cadence[F.col("update_frequency")].alias("expected_minutes"))
+            .where(F.col("expected_minutes").isNotNull()))
+    regs = broadcast_if_small(regs)
+    times = (signals.where(F.col("dataset_id").isNotNull()).select("dataset_id", "timestamp")
+             .join(regs.select("dataset_id"), "dataset_id", "left_semi")
+             .withColumn("date", F.col("timestamp").cast("date"))
+             .select("dataset_id", "date", "timestamp").distinct())
+    w = Window.partitionBy("dataset_id", "date").orderBy("timestamp")
+    in_day = times.withColumns({"_prev": F.lag("timestamp").over(w), "_pos": F.row_number().over(w)})
+    days = times.groupBy("dataset_id", "date").agg(F.max("timestamp").alias("_last"))
+    days = days.withColumn("_before", F.lag("_last").over(Window.partitionBy("dataset_id").orderBy("date")))
+    linked = (in_day.join(days.select("dataset_id", "date", "_before"), ["dataset_id", "date"], "left")
+              .withColumn("gap_start", F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_prev")))
+              .where(F.col("gap_start").isNotNull()))
+    minutes = (F.unix_micros(F.col("timestamp").cast("timestamp"))
+               - F.unix_micros(F.col("gap_start").cast("timestamp"))) / F.lit(60e6)
+    return (linked.withColumn("gap_minutes", minutes)
+            .join(regs, "dataset_id")
+            .where(F.col("gap_minutes") > F.col("expected_minutes") * F.lit(float(tolerance)))
+            .select("dataset_id", "source", "update_frequency", "gap_start",
+                    F.col("timestamp").alias("gap_end"), "gap_minutes",
+                    F.col("expected_minutes").cast("long").alias("expected_minutes")))
+
+
+def registration_reporting_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registration_reporting_gaps(read_registry(spark, tables_dir), read_signals(spark, tables_dir))
