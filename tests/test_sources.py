@@ -50,3 +50,12 @@ def test_store_commits_are_atomic_and_idempotent(spark):
     assert store.read_appends("t").count() == 10
     hidden = [n for n in os.listdir(store.table_dir("t")) if n.startswith("_")]
     assert hidden == []
+
+
+def test_csv_export_round_trip(spark):
+    from tidemark.sources.csv import write_csv_text
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    df = spark.createDataFrame([("a,b", "1"), ('say "x"', None), ("é", "3")], "t string, v string")
+    write_csv_text(df.coalesce(1), folder, encoding="ISO-8859-1")
+    back = read_csv_text(spark, folder, encoding="ISO-8859-1", order_column=None)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)

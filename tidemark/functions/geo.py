@@ -162,7 +162,3 @@ def radius_box(lat_col: Column | str, lon_col: Column | str,
         box = (lon >= F.lit(lo)) & (lon <= F.lit(hi))
     return cond & (box | outside)
 
-
-def lat_band_degrees(radius_m: float) -> float:
-    """Latitude half-width in degrees of a circle of the given radius (upper bound)."""
-    return math.degrees(radius_m / MIN_CURVATURE_RADIUS)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schema import MAX_SOURCE_LENGTH, REGISTRY_COLUMNS, REGISTRY_SCHEMA, TRUST_LEVELS
+from tidemark.schema import MAX_SOURCE_LENGTH, REGISTRY_SCHEMA, TRUST_LEVELS
 
 
 @dataclass(frozen=True)
@@ -76,5 +76,3 @@ def register_datasets(spark: SparkSession, registry: DataFrame, load_ts: str,
         F.lit(load_ts).cast("timestamp_ntz").alias("ingested_at"), "notes")
     return out.select(*[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA.fields]), rejected
 
-
-REGISTRY_OUTPUT_COLUMNS = REGISTRY_COLUMNS

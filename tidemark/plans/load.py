@@ -271,17 +271,8 @@ def batch_of(tagged: DataFrame) -> DataFrame:
     return keep_first(ready, NATURAL_KEY, [REF, SUBORDER]).select(*BATCH_COLUMNS)
 
 
-def _kept(source: str, tagged: DataFrame) -> DataFrame:
-    ready = tagged.where(F.col(REASON).isNull())
-    order = [REF, SUBORDER] if source == "wells" else [REF]
-    return keep_first(ready.select(*order, *BATCH_COLUMNS), NATURAL_KEY, order).select(*BATCH_COLUMNS)
 
 
-def normalized_batch(raw: RawInputs, ids: tuple[int, int, int]) -> DataFrame:
-    """The union of the three normalised sources, before the stored-key skip."""
-    return (load_drifting(raw.buoy_tracks, ids[0])
-            .unionByName(load_station(raw.station_readings, raw.stations, ids[1]))
-            .unionByName(load_wells(raw.well_levels, ids[2])))
 
 
 FEATURE_SOURCE = {"drifting_buoy_reading": "drifting", "meteorological_buoy_reading": "station",
