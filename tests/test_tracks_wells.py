@@ -107,3 +107,18 @@ def test_forecast_beats_last_value_on_held_out_year(spark, small_dir):
     err_model = sum(abs(p - v) for p, _, v in pairs) / len(pairs)
     err_last = sum(abs(lv - v) for _, lv, v in pairs) / len(pairs)
     assert err_model <= err_last * 1.05
+
+
+def test_feed_backlog_against_pandas(spark, small_dir):
+    import pandas as pd
+    from tidemark.plans import stations
+    from tidemark.functions.text import station_timestamp
+    raw = read_raw(spark, small_dir, "station_readings")
+    parsed = raw.select("station_code", "line_no", "received_at",
+                        station_timestamp("timestamp").alias("ts")).toPandas()
+    parsed = parsed[parsed["ts"].notna()].drop_duplicates("line_no")
+    parsed["date"] = parsed["ts"].dt.date
+    late = parsed[parsed["received_at"] >= pd.to_datetime(parsed["date"]) + pd.Timedelta(days=1)]
+    want = {k: len(g) for k, g in late.groupby(["station_code", "date"])}
+    got = {(r.station_code, r.date): r.late_lines for r in stations.station_feed_backlog_job(spark, small_dir).collect()}
+    assert got == want

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import station_timestamp
+from tidemark.operators.dedup import keep_first
 from tidemark.operators.normalize import load_station
 from tidemark.plans.load import LOAD_STATION_READINGS_SQL, stations_dim
 from tidemark.sources.tables import read_raw
@@ -45,6 +47,28 @@ def station_monthly_climatology(station_signals: DataFrame) -> DataFrame:
                  F.min("normalized_value").alias("min_value"), F.max("normalized_value").alias("max_value")))
 
 
+def station_feed_backlog(raw_lines: DataFrame) -> DataFrame:
+    """Per station and observation day: lines that landed after the day ended.
+
+    Lines are counted once per line number (repeated deliveries are
+    copies) and only when their time parses. ``late_lines`` counts lines
+    received after midnight ending their observation day; the delays are
+    measured from the observation time, in minutes. A station and day
+    appears only when it has such lines. This sizes the lateness allowance
+    a live feed needs.
+    """
+    lines = raw_lines.select("station_code", "line_no", "received_at",
+                             station_timestamp("timestamp").alias("ts")).where(F.col("ts").isNotNull())
+    once = keep_first(lines, ["line_no"], ["received_at"])
+    day_end = F.date_add(F.col("ts").cast("date"), 1).cast("timestamp_ntz")
+    delay_min = (F.unix_micros(F.col("received_at").cast("timestamp"))
+                 - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(60e6)
+    return (once.where(F.col("received_at") >= day_end)
+            .groupBy("station_code", F.col("ts").cast("date").alias("date"))
+            .agg(F.count(F.lit(1)).alias("late_lines"), F.max(delay_min).alias("max_delay_minutes"),
+                 F.avg(delay_min).alias("mean_delay_minutes")))
+
+
 def normalized_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_station(read_raw(spark, tables_dir, "station_readings"), stations_dim(spark, tables_dir), None)
 
@@ -57,6 +81,10 @@ def station_monthly_climatology_job(spark: SparkSession, tables_dir: str) -> Dat
     return station_monthly_climatology(normalized_feed(spark, tables_dir))
 
 
+def station_feed_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_feed_backlog(read_raw(spark, tables_dir, "station_readings"))
+
+
 # --- Reference SQL (DuckDB), over the normalised feed --------------------------
 
 _FEED = "WITH feed AS (" + LOAD_STATION_READINGS_SQL + """),
