@@ -17,20 +17,20 @@ def vincenty_m(lat1, lon1, lat2, lon2, tol=1e-13, max_iter=500):
     if None in (lat1, lon1, lat2, lon2):
         return None
     L = math.radians(((lon2 - lon1 + 180.0) % 360.0) - 180.0)
-    U1 = math.atan((1 - F_) * math.tan(math.radians(lat1)))
-    U2 = math.atan((1 - F_) * math.tan(math.radians(lat2)))
-    sU1, cU1, sU2, cU2 = math.sin(U1), math.cos(U1), math.sin(U2), math.cos(U2)
+    u1 = math.atan((1 - F_) * math.tan(math.radians(lat1)))
+    u2 = math.atan((1 - F_) * math.tan(math.radians(lat2)))
+    su1, cu1, su2, cu2 = math.sin(u1), math.cos(u1), math.sin(u2), math.cos(u2)
     lam = L
     for _ in range(max_iter):
         sl, cl = math.sin(lam), math.cos(lam)
-        ss = math.hypot(cU2 * sl, cU1 * sU2 - sU1 * cU2 * cl)
+        ss = math.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
         if ss == 0:
             return 0.0
-        cs = sU1 * sU2 + cU1 * cU2 * cl
+        cs = su1 * su2 + cu1 * cu2 * cl
         sig = math.atan2(ss, cs)
-        sa = cU1 * cU2 * sl / ss
+        sa = cu1 * cu2 * sl / ss
         c2a = 1 - sa * sa
-        c2m = cs - 2 * sU1 * sU2 / c2a if c2a != 0 else 0.0
+        c2m = cs - 2 * su1 * su2 / c2a if c2a != 0 else 0.0
         C = F_ / 16 * c2a * (4 + F_ * (4 - 3 * c2a))
         prev = lam
         lam = L + (1 - C) * F_ * sa * (sig + C * ss * (c2m + C * cs * (-1 + 2 * c2m * c2m)))

@@ -18,8 +18,9 @@ from tidemark.plans.signal_reports import month_start
 from tidemark.schema import SIGNAL_COLUMNS
 from tidemark.sources.tables import read_signals, read_table, spread
 
-Q1_CENTRE = (72.8777, 19.0760)  # longitude, latitude
-Q1_RADIUS_M = 1_000_000.0
+# Default search centre (longitude, latitude) and radius of the proximity queries.
+PROXIMITY_CENTRE = (72.8777, 19.0760)
+PROXIMITY_RADIUS_M = 1_000_000.0
 REGION_CENTRE = (72.87, 19.07)
 REGION_RADIUS_M = 50_000.0
 REGION_START = "2020-01-01 00:00:00"
@@ -36,8 +37,8 @@ def within_radius(signals: DataFrame, lon0: float, lat0: float, radius_m: float,
     return d.where(F.col(out) <= F.lit(float(radius_m)))
 
 
-def proximity_search(signals: DataFrame, lon0: float = Q1_CENTRE[0], lat0: float = Q1_CENTRE[1],
-                     radius_m: float = Q1_RADIUS_M) -> DataFrame:
+def proximity_search(signals: DataFrame, lon0: float = PROXIMITY_CENTRE[0], lat0: float = PROXIMITY_CENTRE[1],
+                     radius_m: float = PROXIMITY_RADIUS_M) -> DataFrame:
     """Readings within the radius, nearest first, with whole-kilometre distance."""
     cols = ["signal_id", "source_id", "feature_type", "normalized_value", "timestamp",
             "latitude", "longitude"]
@@ -56,16 +57,16 @@ def region_time_search(signals: DataFrame, lon0: float = REGION_CENTRE[0], lat0:
     return within_radius(timed, lon0, lat0, radius_m).select(*SIGNAL_COLUMNS)
 
 
-def geodesic_distance(signals: DataFrame, lon0: float = Q1_CENTRE[0],
-                      lat0: float = Q1_CENTRE[1]) -> DataFrame:
+def geodesic_distance(signals: DataFrame, lon0: float = PROXIMITY_CENTRE[0],
+                      lat0: float = PROXIMITY_CENTRE[1]) -> DataFrame:
     """Metres from every signal with a point to the given point."""
     base = spread(signals.where(F.col("geom").isNotNull()).select("signal_id", "geom"), "signal_id")
     return with_geodesic_distance(base, "geom.lat", "geom.lon", lat0, lon0, "distance_m").select(
         "signal_id", "distance_m")
 
 
-def proximity_band_counts(signals: DataFrame, lon0: float = Q1_CENTRE[0], lat0: float = Q1_CENTRE[1],
-                          radius_m: float = Q1_RADIUS_M, band_m: float = 100_000.0) -> DataFrame:
+def proximity_band_counts(signals: DataFrame, lon0: float = PROXIMITY_CENTRE[0], lat0: float = PROXIMITY_CENTRE[1],
+                          radius_m: float = PROXIMITY_RADIUS_M, band_m: float = 100_000.0) -> DataFrame:
     """Readings per feature in distance bands (floor of metres / band) within the radius."""
     base = (signals.where(F.col("normalized_value").isNotNull())
             .select("feature_type", "normalized_value", "geom"))
