@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.clock import minutes_between
+
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.sources.tables import read_registry, read_signals
 
@@ -156,8 +158,7 @@ def registration_reporting_gaps(registry: DataFrame, signals: DataFrame,
     linked = (in_day.join(days.select("dataset_id", "date", "_before"), ["dataset_id", "date"], "left")
               .withColumn("gap_start", F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_prev")))
               .where(F.col("gap_start").isNotNull()))
-    minutes = (F.unix_micros(F.col("timestamp").cast("timestamp"))
-               - F.unix_micros(F.col("gap_start").cast("timestamp"))) / F.lit(60e6)
+    minutes = minutes_between(F.col("gap_start"), F.col("timestamp"))
     return (linked.withColumn("gap_minutes", minutes)
             .join(regs, "dataset_id")
             .where(F.col("gap_minutes") > F.col("expected_minutes") * F.lit(float(tolerance)))

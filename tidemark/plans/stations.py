@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import station_timestamp
+from tidemark.functions.clock import minutes_between
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.normalize import load_station
 from tidemark.plans.load import LOAD_STATION_READINGS_SQL, stations_dim
@@ -61,8 +62,7 @@ def station_feed_backlog(raw_lines: DataFrame) -> DataFrame:
                              station_timestamp("timestamp").alias("ts")).where(F.col("ts").isNotNull())
     once = keep_first(lines, ["line_no"], ["received_at"])
     day_end = F.date_add(F.col("ts").cast("date"), 1).cast("timestamp_ntz")
-    delay_min = (F.unix_micros(F.col("received_at").cast("timestamp"))
-                 - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(60e6)
+    delay_min = minutes_between(F.col("ts"), F.col("received_at"))
     return (once.where(F.col("received_at") >= day_end)
             .groupBy("station_code", F.col("ts").cast("date").alias("date"))
             .agg(F.count(F.lit(1)).alias("late_lines"), F.max(delay_min).alias("max_delay_minutes"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.clock import micros_between
+
 from tidemark.functions.text import is_number_text, strip_text
 from tidemark.operators.normalize import load_wells, seasonal_columns
 from tidemark.plans.load import LOAD_WELL_LEVELS_SQL
@@ -47,8 +49,8 @@ def well_seasonal_fluctuation(well_signals: DataFrame) -> DataFrame:
 
 def well_level_trend(well_signals: DataFrame) -> DataFrame:
     """Least-squares slope of depth to water per well, in metres per year."""
-    origin = F.unix_micros(F.lit(TREND_ORIGIN).cast("timestamp"))
-    x = ((F.unix_micros(F.col("timestamp").cast("timestamp")) - origin) / F.lit(86400e6)) / F.lit(365.25)
+    origin = F.lit(TREND_ORIGIN).cast("timestamp_ntz")
+    x = (micros_between(origin, F.col("timestamp")) / F.lit(86400e6)) / F.lit(365.25)
     v = (_wells(well_signals).where(F.col("normalized_value").isNotNull())
          .withColumn("x", x).withColumn("y", F.col("normalized_value")))
     return (v.groupBy("well_id", "latitude", "longitude")
