@@ -98,3 +98,16 @@ def test_changed_readings_are_stored_keys_with_other_values(spark, small_dir):
     got = load.changed_readings_report_job(spark, small_dir).collect()
     for r in got:
         assert r.stored_value != r.batch_value
+
+
+def test_load_writes_quarantine_matching_stage_counts(spark, small_dir):
+    store = _store(spark, small_dir)
+    load.run_full_load(spark, store, load.RawInputs.from_tables(spark, small_dir), TS)
+    run = load.run_id_for(TS)
+    counts = {(r.source, r.stage): r.row_count for r in store.read_commit("stage_counts", run).collect()}
+    q = store.read_commit("quarantine", run).groupBy("source", "reason").count().collect()
+    got = {(r.source, r.reason): r["count"] for r in q}
+    for s in ("drifting", "station", "wells"):
+        assert got.get((s, "time"), 0) == counts[(s, "no_time")]
+        assert got.get((s, "position"), 0) == counts[(s, "no_position")]
+        assert got.get((s, "duplicate"), 0) == counts[(s, "duplicates")]

@@ -237,16 +237,18 @@ def tagged_sources(raw: RawInputs, ids: tuple[int, int, int]) -> dict[str, DataF
 def tagged_union(raw: RawInputs, ids: tuple[int, int, int]) -> DataFrame:
     """Every raw row (well cell) of the three sources, parsed and tagged, in one frame.
 
-    Columns: source, row_ref, column_pos (0 outside wells), drop_reason and
-    the ten batch columns.
+    Columns: source, row_ref, column_pos (0 outside wells), seasonal_column
+    (NULL outside wells), drop_reason and the ten batch columns.
     """
     tagged = tagged_sources(raw, ids)
     parts = []
     for source in SOURCES:
-        sub = F.col(SUBORDER) if source == "wells" else F.lit(0)
+        wells = source == "wells"
+        sub = F.col(SUBORDER) if wells else F.lit(0)
+        season = F.col(SEASON) if wells else F.lit(None).cast("string")
         parts.append(tagged[source].select(
             F.lit(source).alias("source"), F.col(REF).cast("long").alias(REF), sub.cast("int").alias(SUBORDER),
-            F.col(REASON), *BATCH_COLUMNS))
+            season.alias(SEASON), F.col(REASON), *BATCH_COLUMNS))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -316,32 +318,25 @@ def stage_counts(spark: SparkSession, raw: RawInputs, ids: tuple[int, int, int],
     return spark.createDataFrame(rows, "source string, stage string, row_count long")
 
 
-def quarantine(raw: RawInputs, ids: tuple[int, int, int] = (None, None, None)) -> DataFrame:
-    """Every raw row (well cell) a load drops, with the reason.
+def quarantine_of(tagged: DataFrame) -> DataFrame:
+    """Every raw row (well cell) a load drops, with the reason, from a tagged union.
 
     ``time`` / ``position`` for failed checks, ``duplicate`` for copies
-    removed by keep-first de-duplication (one row per dropped copy).
+    removed by keep-first de-duplication (one row per dropped copy, so a
+    line delivered twice and dropped gives two rows).
     """
-    tagged = tagged_sources(raw, ids)
-    parts = []
-    for source in SOURCES:
-        t = tagged[source]
-        season = F.col(SEASON) if source == "wells" else F.lit(None).cast("string")
-        parts.append(t.where(F.col(REASON).isNotNull()).select(
-            F.lit(source).alias("source"), F.col(REF).cast("long").alias("row_ref"),
-            season.alias("seasonal_column"), F.col(REASON).alias("reason")))
-        ready = t.where(F.col(REASON).isNull())
-        ref = [REF, SEASON] if source == "wells" else [REF]
-        order = [REF, SUBORDER] if source == "wells" else [REF]
-        kept = keep_first(ready.select(*set(order + ref), *BATCH_COLUMNS), NATURAL_KEY, order)
-        dups = duplicate_refs(ready.select(*NATURAL_KEY, *ref), kept, NATURAL_KEY, ref)
-        parts.append(dups.select(
-            F.lit(source).alias("source"), F.col(REF).cast("long").alias("row_ref"),
-            season.alias("seasonal_column"), F.lit("duplicate").alias("reason")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    out_cols = [F.col("source"), F.col(REF).alias("row_ref"), F.col(SEASON).alias("seasonal_column")]
+    failed = tagged.where(F.col(REASON).isNotNull()).select(*out_cols, F.col(REASON).alias("reason"))
+    ready = tagged.where(F.col(REASON).isNull())
+    ref = ["source", REF, SEASON]
+    kept = keep_first(ready.select(*ref, SUBORDER, *NATURAL_KEY), NATURAL_KEY, [REF, SUBORDER])
+    dups = duplicate_refs(ready.select(*NATURAL_KEY, *ref), kept, NATURAL_KEY, ref)
+    return failed.unionByName(dups.select(*out_cols, F.lit("duplicate").alias("reason")))
+
+
+def quarantine(raw: RawInputs, ids: tuple[int, int, int] = (None, None, None)) -> DataFrame:
+    """Every raw row (well cell) the loads of ``raw`` drop, with the reason."""
+    return quarantine_of(tagged_union(raw, ids))
 
 
 def quarantine_rejected_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,6 +409,7 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
         counts = stage_rows(raw, reason_counts_of(tagged), per_source_counts(batch), per_source_counts(fresh))
         store.commit("pending_stage_counts", spark.createDataFrame(
             counts, "source string, stage string, row_count long"), run)
+        store.commit("quarantine", quarantine_of(tagged), run)
         store.commit("signals", rows, run)
     if stop_after == "append":
         raise LoadInterrupted("append")
