@@ -42,3 +42,18 @@ def test_window_check_sees_windows(spark, small_dir):
     plan = _plan(wells.deepest_wells_per_season_job(spark, small_dir))
     keys = [m.group(1) for m in re.finditer(r"Window \[.*?\], \[(.*?)\], \[", plan)]
     assert len(keys) >= 2 and all(k.strip() for k in keys)
+
+
+def test_clustered_store_prunes_year_folders(spark, small_dir):
+    import tempfile
+    from tidemark.plans import maintenance
+    from tidemark.sources.tables import read_signals
+    path = tempfile.mkdtemp(prefix="clustered-") + "/signals"
+    maintenance.cluster_signals(read_signals(spark, small_dir), path)
+    clustered = maintenance.read_clustered_signals(spark, path)
+    q = spatial.region_time_search(clustered)
+    plan = _plan(q)
+    assert re.search(r"PartitionFilters: \[[^\]]*year", plan)
+    plain = spatial.region_time_search(read_signals(spark, small_dir))
+    key = lambda r: r.signal_id
+    assert sorted(q.collect(), key=key) == sorted(plain.collect(), key=key)

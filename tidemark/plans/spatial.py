@@ -51,9 +51,15 @@ def proximity_search(signals: DataFrame, lon0: float = PROXIMITY_CENTRE[0], lat0
 def region_time_search(signals: DataFrame, lon0: float = REGION_CENTRE[0], lat0: float = REGION_CENTRE[1],
                        radius_m: float = REGION_RADIUS_M, start: str = REGION_START,
                        end: str = REGION_END) -> DataFrame:
-    """All signals (missing readings included) within the radius and time range."""
+    """All signals (missing readings included) within the radius and time range.
+
+    On a clustered store (which carries the ``year`` folder column) the
+    range also selects the year folders, so other years are never listed.
+    """
     timed = signals.where(F.col("timestamp").between(
         F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+    if "year" in signals.columns:
+        timed = timed.where(F.col("year").between(int(start[:4]), int(end[:4])))
     return within_radius(timed, lon0, lat0, radius_m).select(*SIGNAL_COLUMNS)
 
 
