@@ -77,3 +77,49 @@ def test_anomaly_scores_against_pandas(spark, small_dir):
             assert abs(g.z_score - (r.normalized_value - c["mean"]) / c["std"]) < 1e-6
     nulls = pdf[pdf["normalized_value"].isna()]["signal_id"]
     assert all(got[i].z_score is None and not got[i].is_anomaly for i in nulls)
+
+
+def test_dense_cluster_and_threshold_neighbours(spark):
+    import datetime as dt
+    import random
+    from tidemark.schema import SIGNAL_SCHEMA
+    # Made-up positions: a jittered cluster of 60 points within a few metres,
+    # one point 99.5 m north of the cluster's northmost point and one 100.6 m
+    # north of that one, plus a pair straddling the antimeridian.
+    rng = random.Random(3)
+    lat0, lon0 = 45.0, 10.0
+    pts = {(lat0 + rng.uniform(0, 4e-5), lon0 + rng.uniform(0, 4e-5)) for _ in range(60)}
+    top = max(pts)
+    step = 99.5 / 111_132.0
+    far = (top[0] + step, top[1])
+    pts.add(far)
+    pts.add((far[0] + 100.6 / 111_132.0, top[1]))
+    pts.update({(0.0, 179.9996), (0.0, -179.9997)})
+    rows = []
+    for i, (la, lo) in enumerate(sorted(pts)):
+        rows.append((i, f"s{i}", dt.datetime(2024, 1, 1), la, lo, (lo, la), "f", 1.0, "r", 1, 0.9,
+                     dt.datetime(2025, 1, 1)))
+    df = spark.createDataFrame(rows, SIGNAL_SCHEMA)
+    got = {(r.latitude, r.longitude): (r.site_latitude, r.site_longitude, r.locations)
+           for r in sites.colocated_site_groups(df).collect()}
+    locs = sorted(pts)
+    parent = {p: p for p in locs}
+
+    def find(p):
+        while parent[p] != p:
+            p = parent[p]
+        return p
+
+    for i, p in enumerate(locs):
+        for q in locs[i + 1:]:
+            if vincenty_m(p[0], p[1], q[0], q[1]) <= 100:
+                a, b = find(p), find(q)
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for p in locs:
+        groups.setdefault(find(p), []).append(p)
+    for members in groups.values():
+        for m in members:
+            assert got[m] == (min(members)[0], min(members)[1], len(members))
+    assert got[far][2] == 61
+    assert got[(0.0, 179.9996)][2] == 2

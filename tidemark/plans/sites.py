@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.geo import with_geodesic_distance, wrap_longitude
+from tidemark.operators.ids import stable
 from tidemark.operators.components import component_labels
 from tidemark.operators.spatial_join import distance_join
 from tidemark.sources.tables import read_signals
@@ -12,32 +14,101 @@ from tidemark.sources.tables import read_signals
 SITE_LINK_M = 100.0
 
 
+# Upper bound of the length of one degree of latitude, and of longitude at
+# the equator, on the WGS84 ellipsoid (111,694 m), rounded up.
+M_PER_DEG_MAX = 111_700.0
+MICRO_SIDE_M = 50.0
+
+
+def _micro_cell(lat: Column, lon: Column) -> tuple[Column, Column]:
+    """Cell of a point such that any two points of one cell are within 100 m.
+
+    Rows are 50 m of latitude; inside a row, columns are 50 m of longitude
+    measured on the row's edge nearest the equator, where a degree of
+    longitude is longest. Going along the meridian, then along the
+    parallel, bounds the distance by 50 + 50 m.
+    """
+    dlat = MICRO_SIDE_M / M_PER_DEG_MAX
+    row = F.floor(lat / F.lit(dlat))
+    lo = row * F.lit(dlat)
+    hi = lo + F.lit(dlat)
+    edge = F.when(lo >= 0, lo).when(hi <= 0, -hi).otherwise(F.lit(0.0))
+    width = F.least(F.lit(MICRO_SIDE_M) / (F.lit(M_PER_DEG_MAX) * F.cos(F.radians(edge))), F.lit(360.0))
+    col = F.floor((wrap_longitude(lon) + F.lit(180.0)) / width)
+    return row, col
+
+
+def _max_distance_bound(a: str, b: str) -> Column:
+    """An upper bound, in metres, of the distance between any points of two cell boxes."""
+    lat_span = F.greatest(F.col(f"{a}.hi_lat"), F.col(f"{b}.hi_lat")) - F.least(F.col(f"{a}.lo_lat"),
+                                                                               F.col(f"{b}.lo_lat"))
+
+    def wrapped(x: Column) -> Column:
+        return F.abs(F.pmod(x + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
+
+    lon_span = F.greatest(wrapped(F.col(f"{a}.hi_lon") - F.col(f"{b}.lo_lon")),
+                          wrapped(F.col(f"{b}.hi_lon") - F.col(f"{a}.lo_lon")))
+    low_abs_lat = F.least(*[F.abs(F.col(f"{x}.{e}")) for x in (a, b) for e in ("lo_lat", "hi_lat")])
+    crosses = (F.least(F.col(f"{a}.lo_lat"), F.col(f"{b}.lo_lat")) <= 0) & (
+        F.greatest(F.col(f"{a}.hi_lat"), F.col(f"{b}.hi_lat")) >= 0)
+    widest = F.when(crosses, F.lit(0.0)).otherwise(low_abs_lat)
+    return (lat_span * F.lit(M_PER_DEG_MAX)
+            + lon_span * F.lit(M_PER_DEG_MAX) * F.cos(F.radians(widest)))
+
+
 def colocated_site_groups(signals: DataFrame, link_m: float = SITE_LINK_M) -> DataFrame:
     """Sites: locations linked by chains of hops of at most ``link_m`` metres.
 
     Locations are the distinct (latitude, longitude) pairs of signals with a
     point, so a station that reports a million times is one location.
-    Links come from a grid-cell distance join of the locations with
-    themselves; sites are the connected components of the links, each
-    named after its smallest (latitude, longitude).
+    Locations are bucketed into micro-cells whose points are all within
+    100 m of each other, so a dense cluster is linked inside its cell
+    without comparing its points. Nearby cells (found by a grid-cell
+    distance join on one point per cell) are linked outright when their
+    boxes lie within the link distance; only cell pairs that straddle it
+    compare their points with the exact geodesic. Sites are the connected
+    components, each named after its smallest (latitude, longitude).
     """
+    if link_m != SITE_LINK_M:
+        raise ValueError("micro-cells are sized for a 100 m link distance")
     locs = (signals.where(F.col("geom").isNotNull())
             .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("signals")))
-    a = locs.select(F.col("latitude").alias("_a_lat"), F.col("longitude").alias("_a_lon"))
-    b = locs.select(F.col("latitude").alias("_b_lat"), F.col("longitude").alias("_b_lon"))
-    links = distance_join(a, b, link_m, "_a_lat", "_a_lon", "_b_lat", "_b_lon")
-    edges = links.where((F.col("_a_lat") != F.col("_b_lat")) | (F.col("_a_lon") != F.col("_b_lon"))).select(
-        F.struct(F.col("_a_lat").alias("lat"), F.col("_a_lon").alias("lon")).alias("src"),
-        F.struct(F.col("_b_lat").alias("lat"), F.col("_b_lon").alias("lon")).alias("dst"))
-    labels = component_labels(edges)
-    node = F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    labelled = (locs.withColumn("_node", node)
-                .join(labels, F.col("_node") == F.col("node"), "left")
-                .withColumn("_site", F.coalesce(F.col("label"), F.col("_node"))))
-    sizes = labelled.groupBy("_site").agg(F.count(F.lit(1)).alias("locations"))
-    return (labelled.join(sizes, "_site")
-            .select("latitude", "longitude", F.col("_site.lat").alias("site_latitude"),
-                    F.col("_site.lon").alias("site_longitude"), "locations", "signals"))
+    row, col = _micro_cell(F.col("latitude"), F.col("longitude"))
+    locs = locs.withColumn("_cell", F.struct(row.alias("r"), col.alias("c")))
+    locs = stable(locs)
+    cells = stable(locs.groupBy("_cell").agg(
+        F.min(F.struct("latitude", "longitude")).alias("rep"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("latitude").alias("lo_lat"), F.max("latitude").alias("hi_lat"),
+        F.min("longitude").alias("lo_lon"), F.max("longitude").alias("hi_lon")))
+    # Cells holding a linked pair have representatives within 100 + 2 x 100 m.
+    a = cells.select(F.col("_cell").alias("a_cell"), F.col("rep.latitude").alias("a_lat"),
+                     F.col("rep.longitude").alias("a_lon"),
+                     F.struct("lo_lat", "hi_lat", "lo_lon", "hi_lon").alias("a_box"))
+    b = cells.select(F.col("_cell").alias("b_cell"), F.col("rep.latitude").alias("b_lat"),
+                     F.col("rep.longitude").alias("b_lon"),
+                     F.struct("lo_lat", "hi_lat", "lo_lon", "hi_lon").alias("b_box"))
+    near = (distance_join(a, b, 3 * link_m, "a_lat", "a_lon", "b_lat", "b_lon")
+            .where(F.col("a_cell") < F.col("b_cell")))
+    near = near.withColumn("_sure", _max_distance_bound("a_box", "b_box") <= F.lit(float(link_m)))
+    sure = near.where(F.col("_sure")).select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
+    open_pairs = near.where(~F.col("_sure")).select("a_cell", "b_cell")
+    pa = locs.select(F.col("_cell").alias("a_cell"), F.col("latitude").alias("pa_lat"),
+                     F.col("longitude").alias("pa_lon"))
+    pb = locs.select(F.col("_cell").alias("b_cell"), F.col("latitude").alias("pb_lat"),
+                     F.col("longitude").alias("pb_lon"))
+    point_pairs = open_pairs.join(pa, "a_cell").join(pb, "b_cell")
+    checked = (with_geodesic_distance(point_pairs, "pa_lat", "pa_lon", "pb_lat", "pb_lon", "_d")
+               .where(F.col("_d") <= F.lit(float(link_m)))
+               .select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")).distinct())
+    labels = component_labels(sure.unionByName(checked))
+    cell_site = (cells.join(labels, F.col("_cell") == F.col("node"), "left")
+                 .withColumn("_component", F.coalesce(F.col("label"), F.col("_cell"))))
+    sites = cell_site.groupBy("_component").agg(F.min("rep").alias("_site"), F.sum("n").alias("locations"))
+    cell_to_site = cell_site.join(sites, "_component").select("_cell", "_site", "locations")
+    return (locs.join(cell_to_site, "_cell")
+            .select("latitude", "longitude", F.col("_site.latitude").alias("site_latitude"),
+                    F.col("_site.longitude").alias("site_longitude"), "locations", "signals"))
 
 
 def colocated_site_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
