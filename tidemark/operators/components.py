@@ -47,7 +47,10 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     current = stable(edges.select("src", "dst").distinct())
     for _ in range(max_rounds):
         nxt = stable(_small_star(_large_star(current)))
-        changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
+        # Both edge sets are distinct, so they are equal exactly when every
+        # edge of their union appears twice: one job decides convergence.
+        changed = (current.unionAll(nxt).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_k"))
+                   .where(F.col("_k") != 2).limit(1).count())
         current = nxt
         if changed == 0:
             break
