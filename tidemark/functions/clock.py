@@ -8,7 +8,7 @@ difference. These helpers work on the wall-clock values directly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,14 @@ def utc_instant(ts: Column) -> Column:
 def hour_start(ts: Column) -> Column:
     """The wall-clock hour that contains ``ts``, without zone."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def wall_time_bounds(df: DataFrame, column: str) -> tuple[Column, Column]:
+    """Smallest and largest wall time of a column as literals, NULL for no rows.
+
+    They travel as text: as Python datetimes they would become instants, read
+    in the time zone of the driver's machine.
+    """
+    bounds = df.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(b).cast("timestamp_ntz") for b in bounds)
+    return low, high

@@ -49,8 +49,8 @@ def _lit(x) -> Column:
 
 
 def wrap_longitude(lon: Column) -> Column:
-    """Longitude wrapped into [-180, 180)."""
-    return F.pmod(lon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    """Longitude wrapped into [-180, 180); one that lies there stays exactly as it is."""
+    return F.when((lon >= -180.0) & (lon < 180.0), lon).otherwise(F.pmod(lon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
 
 
 def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2,

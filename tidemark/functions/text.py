@@ -134,7 +134,7 @@ def station_timestamp_from_stripped(t: Column) -> Column:
     off_h = cut_end(4, 2).try_cast("int")
     off_m = cut_end(1, 2).try_cast("int")
     has_sec = F.substring(t, 17, 1) == ":"
-    frac = F.regexp_extract(t, r"^.{19}(\.[0-9]+)", 1)
+    frac = F.regexp_extract(t, r"^.{19}(\.[0-9]{1,6})", 1)
     seconds = F.when(has_sec, F.concat(F.substring(t, 18, 2), frac)).otherwise(F.lit("0")).try_cast(
         "decimal(16,6)")
     sec_ok = F.coalesce(seconds < 60, F.lit(False))

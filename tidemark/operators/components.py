@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.ids import stable
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -42,20 +40,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(mins.select("src", F.col("_m").alias("dst"))).distinct()
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """(node, label) for every node that appears in ``edges`` (columns src, dst)."""
     current = stable(edges.select("src", "dst").distinct())
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = stable(_small_star(_large_star(current)))
         # Both edge sets are distinct, so they are equal exactly when every
         # edge of their union appears twice: one job decides convergence.
-        changed = (current.unionAll(nxt).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_k"))
-                   .where(F.col("_k") != 2).limit(1).count())
+        changed = not (current.unionAll(nxt).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_k"))
+                   .where(F.col("_k") != 2).isEmpty())
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     both = _both_ways(current)
     return both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.min("src")).alias("label"))

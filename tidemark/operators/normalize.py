@@ -133,7 +133,7 @@ def tag_station(raw: DataFrame, stations: DataFrame, dataset_id: int | None,
     ts, lat, lon = F.col("_ts"), F.col("_lat"), F.col("_lon")
     reason = (F.when(ts.isNull(), F.lit("time"))
               .when(lat.isNull() | lon.isNull(), F.lit("position")))
-    source_id = F.concat(F.col("station_code"), F.lit("_"), F.date_format(ts, "yyyy-MM-dd HH:mm:ss"))
+    source_id = F.concat(F.col("station_code"), F.lit("_"), F.substring(ts.cast("string"), 1, 19))
     tagged = joined.select(
         F.col(REF), F.col("station_code"), *extra, reason.alias(REASON),
         *_batch(ts, lat, lon, _geom(lon, lat), source_id, STATION_FEATURE,

@@ -28,17 +28,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.clock import wall_time_bounds
 from tidemark.functions.text import is_missing_text
 from tidemark.operators.dedup import duplicate_refs, keep_first
 from tidemark.operators.ids import assign_ids, max_signal_id, stable
 from tidemark.operators.integrity import signal_violations
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.normalize import (
     REASON, REF, SEASON, SUBORDER, empty_columns, load_drifting, load_station, load_wells,
     seasonal_columns, tag_drifting, tag_station, tag_wells, unpivot_wells,
 )
 from tidemark.operators.registry import DEFAULT_SOURCES, register_datasets
-from tidemark.schema import BATCH_COLUMNS, NATURAL_KEY, SIGNAL_COLUMNS
+from tidemark.schema import BATCH_COLUMNS, NATURAL_KEY, REGISTRY_COLUMNS, SIGNAL_COLUMNS
 from tidemark.session import new_work_dir
 from tidemark.sources.store import SignalStore
 from tidemark.sources.tables import read_raw, read_registry, read_signals, read_table
@@ -97,7 +97,7 @@ def empty_columns_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def stations_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broadcast_if_small(read_table(spark, tables_dir, "stations"))
+    return read_table(spark, tables_dir, "stations")
 
 
 def load_drifting_buoys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,13 +136,10 @@ def stored_keys_near(batch: DataFrame, stored: DataFrame) -> DataFrame:
     The bounds are literals, so a store partitioned by feature and year
     prunes whole folders and Parquet statistics skip the rest.
     """
-    bounds = batch.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"),
-                       F.collect_set("feature_type").alias("features")).first()
+    features = batch.agg(F.collect_set("feature_type")).first()[0]
     keys = stored.where(F.col("source_id").isNotNull()).select(*NATURAL_KEY)
-    if bounds["lo"] is None:
-        return keys.where(F.lit(False))
-    return keys.where(F.col("feature_type").isin(*bounds["features"])
-                      & F.col("timestamp").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    return keys.where(F.col("feature_type").isin(*features)
+                      & F.col("timestamp").between(*wall_time_bounds(batch, "timestamp")))
 
 
 def new_signals_only(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -363,7 +360,7 @@ def load_into_store(store: SignalStore, rows: DataFrame, commit_id: str, table:
 
 
 class BatchInvalid(RuntimeError):
-    """The normalised batch breaks a signal constraint; nothing was written."""
+    """The normalised batch breaks a signal constraint; only its violations were written."""
 
 
 def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_ts: str,
@@ -375,14 +372,14 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
     """
     run = run_id_for(load_ts)
 
-    # 1. Registrations, reused on restart.
-    if not store.is_committed("registry", run):
+    # 1. Registrations, planned here and reused on restart. The registry gets them with the signals.
+    if not store.is_committed("planned_registry", run):
         new_rows, rejected = register_datasets(spark, store.registry(), load_ts, descriptors)
         if rejected:
             raise ValueError(f"rejected source descriptors: {rejected}")
-        store.commit("registry", new_rows, run)
-    ids = tuple(r["dataset_id"] for r in store.read_commit("registry", run)
-                .orderBy("dataset_id").select("dataset_id").collect())
+        store.commit("planned_registry", new_rows, run)
+    registrations = store.read_commit("planned_registry", run).select(*REGISTRY_COLUMNS)
+    ids = tuple(r["dataset_id"] for r in registrations.orderBy("dataset_id").select("dataset_id").collect())
     if stop_after == "register":
         raise LoadInterrupted("register")
 
@@ -401,9 +398,13 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
             raise LoadInterrupted("batch")
         rows = assign_ids(fresh, max_signal_id(stored), already_stable=True).withColumn(
             "created_at", F.lit(load_ts).cast("timestamp_ntz")).select(*SIGNAL_COLUMNS)
-        problems = signal_violations(rows, store.registry())
+        problems = stable(signal_violations(rows, store.registry().unionByName(registrations)))
         if not problems.isEmpty():
+            if not store.is_committed("violations", run):
+                store.commit("violations", problems, run)
             raise BatchInvalid(f"{problems.count()} constraint violations in the batch")
+        if not store.is_committed("registry", run):
+            store.commit("registry", registrations, run)
         # Stage counts are known now. They are committed before the signals, so a
         # restart that finds the signals committed also finds the counts.
         counts = stage_rows(raw, reason_counts_of(tagged), per_source_counts(batch), per_source_counts(fresh))

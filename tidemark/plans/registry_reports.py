@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import minutes_between
 
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.sources.tables import read_registry, read_signals
 
 
@@ -42,7 +41,7 @@ GROUP BY 1, 2, 3, 4, 5 ORDER BY 1
 
 def trust_level_summary(registry: DataFrame, signals: DataFrame) -> DataFrame:
     """Signals, mean confidence and readings per registry trust level (NULL included)."""
-    trust = broadcast_if_small(registry.select("dataset_id", "trust_level"))
+    trust = registry.select("dataset_id", "trust_level")
     return (signals.select("dataset_id", "confidence_score", "normalized_value")
             .join(trust, "dataset_id", "left")
             .groupBy("trust_level")
@@ -146,7 +145,7 @@ def registration_reporting_gaps(registry: DataFrame, signals: DataFrame,
     regs = (registry.select("dataset_id", "source", "update_frequency",
                             cadence[F.col("update_frequency")].alias("expected_minutes"))
             .where(F.col("expected_minutes").isNotNull()))
-    regs = broadcast_if_small(regs)
+    regs = regs
     times = (signals.where(F.col("dataset_id").isNotNull()).select("dataset_id", "timestamp")
              .join(regs.select("dataset_id"), "dataset_id", "left_semi")
              .withColumn("date", F.col("timestamp").cast("date"))

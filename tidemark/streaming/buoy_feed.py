@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.clock import wall_time_bounds
 from tidemark.operators.normalize import load_drifting
 from tidemark.schema import BATCH_COLUMNS, NATURAL_KEY, SIGNAL_SCHEMA
 from tidemark.sources.store import SignalStore
@@ -28,10 +29,7 @@ def new_buoy_signals(batch: DataFrame, dataset_id: int, stored: DataFrame | None
     rows = load_drifting(batch, dataset_id)
     if stored is None:
         return rows
-    bounds = rows.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    if bounds["lo"] is None:
-        return rows
-    keys = stored.where(F.col("timestamp").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    keys = stored.where(F.col("timestamp").between(*wall_time_bounds(rows, "timestamp")))
     return rows.join(keys.select(*NATURAL_KEY), NATURAL_KEY, "left_anti").select(*BATCH_COLUMNS)
 
 
