@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import REMEMBERED, Memory, arrow_function, whole_text
+from tidemark.operators.ids import stable
 from tidemark.sources.tables import read_table
 
 TRAINING_ROWS = 50_000
@@ -189,8 +190,10 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxici
     rows = labelled.select(whole_text(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where(
         F.col("toxic").isin(0, 1)).withColumn(
         "alike", F.array_min(F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w))))
+    # Materialised, the sample is looked up and parsed once. The list of sizes is no longer than the sample.
+    rows = stable(rows)
     sizes = rows.groupBy("alike").agg((1 / F.count(F.lit(1))).alias("weight"))
-    rows = rows.join(sizes, "alike").select("text", "toxic", "weight")
+    rows = rows.join(F.broadcast(sizes), "alike").select("text", "toxic", "weight")
     model = _fit_words(rows)
     if not model.weights:
         return model
