@@ -8,8 +8,7 @@ holds the mergeable neighbours by rank and position, and each merge looks at
 two new neighbours only, so a pre-token of n bytes costs O(n log n).
 
 Words repeat, so each Python worker remembers pre-tokens it has met. The
-memory is emptied when it is full, which changes the speed and never the
-result.
+memory is bounded, which changes the speed and never the result.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import REMEMBERED, Memory, arrow_function, whole_text
+from tidemark.llm.columns import Memory, arrow_function, whole_text
 from tidemark.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -145,8 +144,7 @@ class PieceEncoder:
     def encode(self, text: str) -> bytes:
         """Ids of the text as 32-bit integers in the machine's byte order."""
         for memory in (self.pieces, self.first, self.later):
-            if len(memory) > REMEMBERED:
-                memory.clear()
+            memory.tidy()
         words = text.split(" ")
         try:
             return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))

@@ -8,25 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Entries a Python worker may remember before it starts afresh.
-REMEMBERED = 3 << 18
+# New entries that a Python worker remembers before it lets go of old ones.
+REMEMBERED = 1 << 17
 
 
 class Memory(dict):
     """Results by key, computed on first use.
 
-    Words repeat, so remembering them saves most of the work. Users empty a
-    memory once it holds ``REMEMBERED`` entries: results stay the same.
+    Words repeat, so remembering them saves most of the work. ``tidy``, called
+    between texts, bounds the memory: entries that were not used since the last
+    ``REMEMBERED`` new ones go. Results stay the same.
     """
 
     def __init__(self, compute: Callable):
         super().__init__()
         self.compute = compute
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self[key] = self.compute(key)
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
         return value
 
+    def tidy(self) -> None:
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
 
 def whole_text(column: str = "text") -> Column:
     """The column as text, with null read as the empty text."""

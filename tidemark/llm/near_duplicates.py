@@ -41,7 +41,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import REMEMBERED, Memory, arrow_function, whole_text
+from tidemark.llm.columns import Memory, arrow_function, whole_text
 from tidemark.operators.components import component_labels
 from tidemark.operators.ids import stable
 from tidemark.sources.tables import read_table
@@ -69,8 +69,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def weighted_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text index, hash, count) of every distinct run of words, by text."""
-    if len(_words) > REMEMBERED:
-        _words.clear()
+    _words.tidy()
     words = [t.split() for t in texts]
     sizes = np.array([len(w) for w in words])
     padding = RUN - 1  # zeros after each text, so that runs never reach into the next

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import REMEMBERED, Memory, arrow_function, whole_text
+from tidemark.llm.columns import Memory, arrow_function, whole_text
 from tidemark.operators.ids import stable
 from tidemark.sources.tables import read_table
 
@@ -100,8 +100,9 @@ class ToxicityModel:
         return max(known, key=lambda w: w[1])[0] if known else ORDINARY
 
     def word_weights(self, text: str) -> np.ndarray:
-        if self._seen is None or len(self._seen) > REMEMBERED:
+        if self._seen is None:
             self._seen = Memory(self._weight)
+        self._seen.tidy()
         words = text.split()
         return np.fromiter(map(self._seen.__getitem__, words), dtype=np.float64, count=len(words))
 
