@@ -336,6 +336,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document.
 
@@ -347,6 +351,6 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ruled = F.filter("spans", lambda s: s["by_rule"])
     return found.select(
         "doc_id",
-        *[F.size(F.filter(ruled, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        *[_number_of(ruled, kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(_listed(ruled).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"))
