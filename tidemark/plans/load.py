@@ -23,10 +23,12 @@ data; every count comes from an aggregate.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.clock import wall_time_bounds
 from tidemark.functions.text import is_missing_text
@@ -40,6 +42,7 @@ from tidemark.operators.normalize import (
 from tidemark.operators.registry import DEFAULT_SOURCES, register_datasets
 from tidemark.schema import BATCH_COLUMNS, NATURAL_KEY, REGISTRY_COLUMNS, SIGNAL_COLUMNS
 from tidemark.session import new_work_dir
+from tidemark.sources.csv import read_csv_text
 from tidemark.sources.store import SignalStore
 from tidemark.sources.tables import read_raw, read_registry, read_signals, read_table
 
@@ -221,6 +224,15 @@ class RawInputs:
                    stations_dim(spark, tables_dir),
                    read_raw(spark, tables_dir, "well_levels"))
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, buoy_path: str, station_path: str, well_path: str,
+                 stations: DataFrame) -> "RawInputs":
+        """Raw inputs from provider files (or folders of them); the well survey arrives as Latin-1."""
+        return cls(read_csv_text(spark, buoy_path),
+                   read_csv_text(spark, station_path, order_column="line_no"),
+                   stations,
+                   read_csv_text(spark, well_path, encoding="ISO-8859-1"))
+
 
 def tagged_sources(raw: RawInputs, ids: tuple[int, int, int]) -> dict[str, DataFrame]:
     """Every raw row (well cell) of the three sources with its drop reason."""
@@ -243,8 +255,11 @@ def tagged_union(raw: RawInputs, ids: tuple[int, int, int]) -> DataFrame:
         wells = source == "wells"
         sub = F.col(SUBORDER) if wells else F.lit(0)
         season = F.col(SEASON) if wells else F.lit(None).cast("string")
+        # Rows of CSV files are ordered by (file, offset, position), rows of tables by number.
+        in_file = isinstance(tagged[source].schema[REF].dataType, StructType)
+        ref = F.col(REF) if in_file else F.col(REF).cast("long")
         parts.append(tagged[source].select(
-            F.lit(source).alias("source"), F.col(REF).cast("long").alias(REF), sub.cast("int").alias(SUBORDER),
+            F.lit(source).alias("source"), ref.alias(REF), sub.cast("int").alias(SUBORDER),
             season.alias(SEASON), F.col(REASON), *BATCH_COLUMNS))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -270,10 +285,6 @@ def batch_of(tagged: DataFrame) -> DataFrame:
     return keep_first(ready, NATURAL_KEY, [REF, SUBORDER]).select(*BATCH_COLUMNS)
 
 
-
-
-
-
 FEATURE_SOURCE = {"drifting_buoy_reading": "drifting", "meteorological_buoy_reading": "station",
                   "groundwater_level": "wells"}
 
@@ -359,6 +370,41 @@ def load_into_store(store: SignalStore, rows: DataFrame, commit_id: str, table:
     return store.read_commit(table, commit_id).count()
 
 
+def load_one_source(spark: SparkSession, store: SignalStore, raw: RawInputs, source: str, load_ts: str,
+                    dataset_id: int | None = None) -> int:
+    """Append one source's new signals under a registration; returns how many were inserted.
+
+    ``source`` is drifting, station or wells; ``dataset_id`` defaults to the
+    largest registered one. An unregistered id raises ValueError before
+    anything is written. Signals whose natural key is stored are left out, so
+    loading a source again writes nothing and returns 0.
+    """
+    if source not in SOURCES:
+        raise ValueError(f"source must be one of {', '.join(SOURCES)}: {source!r}")
+    registry = store.registry()
+    if dataset_id is None:
+        dataset_id = registry.agg(F.max("dataset_id")).first()[0]
+    if dataset_id is None or registry.where(F.col("dataset_id") == dataset_id).isEmpty():
+        raise ValueError(f"dataset {dataset_id} is not registered")
+    if source == "drifting":
+        batch = load_drifting(raw.buoy_tracks, dataset_id)
+    elif source == "station":
+        batch = load_station(raw.station_readings, raw.stations, dataset_id)
+    else:
+        batch = load_wells(raw.well_levels, dataset_id)
+    rows, _ = append_new_signals(spark, batch, store.signals(), load_ts)
+    return load_into_store(store, rows, f"{source}-{run_id_for(load_ts)}-{uuid.uuid4().hex[:8]}")
+
+
+def load_one_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the three sources one after another. Columns: source, inserted, stored_after."""
+    store = open_store(spark, tables_dir)
+    raw = RawInputs.from_tables(spark, tables_dir)
+    rows = [(source, load_one_source(spark, store, raw, source, DEFAULT_LOAD_TS), store.signals().count())
+            for source in SOURCES]
+    return spark.createDataFrame(rows, "source string, inserted long, stored_after long")
+
+
 class BatchInvalid(RuntimeError):
     """The normalised batch breaks a signal constraint; only its violations were written."""
 

@@ -7,11 +7,11 @@ reduced map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import station_timestamp
-from tidemark.functions.clock import minutes_between
+from tidemark.functions.clock import micros_between, minutes_between
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.normalize import load_station
 from tidemark.plans.load import LOAD_STATION_READINGS_SQL, stations_dim
@@ -21,7 +21,8 @@ SLOTS_PER_DAY = 144
 
 
 def _station_code(df: DataFrame) -> DataFrame:
-    return df.withColumn("station_code", F.substring_index(F.col("source_id"), "_", 1))
+    """The station code: the source id without its last part, a time of 19 characters."""
+    return df.withColumn("station_code", F.substring(F.col("source_id"), F.lit(1), F.length("source_id") - 20))
 
 
 def station_daily_completeness(station_signals: DataFrame) -> DataFrame:
@@ -48,6 +49,44 @@ def station_monthly_climatology(station_signals: DataFrame) -> DataFrame:
                  F.min("normalized_value").alias("min_value"), F.max("normalized_value").alias("max_value")))
 
 
+def station_quality_flags(station_signals: DataFrame, low: float = -2.0, high: float = 40.0, spike: float = 1.0,
+                          stuck: int = 4, gap_hours: int = 1) -> DataFrame:
+    """Every station reading flagged as missing, range, spike, stuck or good.
+
+    Readings inside the range are checked against the same station's readings
+    just before and after, where those are at most ``gap_hours`` away: a spike
+    lies more than ``spike`` from their mean, and a stuck reading belongs to
+    ``stuck`` or more equal ones in a row. Only readings a few gaps away matter,
+    so each station is cut into days that also see their surroundings, and a
+    busy station spreads over many tasks.
+    """
+    gap = gap_hours * 3600 * 1_000_000
+    reach = F.expr(f"INTERVAL {max(stuck - 1, 1) * gap_hours} HOURS")
+    value, ts = F.col("normalized_value"), F.col("timestamp")
+    days = F.sequence((ts - reach).cast("date"), (ts + reach).cast("date"))
+    spread = (_station_code(station_signals)
+              .select("station_code", "timestamp", "normalized_value",
+                      F.coalesce(value.between(low, high), F.lit(False)).alias("_checked"), F.explode(days).alias("_day")))
+    group = ["station_code", "_day", "_checked"]
+    w = Window.partitionBy(*group).orderBy("timestamp")
+
+    def neighbour(row: Column) -> Column:
+        near = F.abs(micros_between(row.timestamp, ts)) <= gap
+        return F.when(near, row.normalized_value)
+
+    reading = F.struct("timestamp", "normalized_value")
+    seen = spread.select("*", neighbour(F.lag(reading).over(w)).alias("_before"),
+                         neighbour(F.lead(reading).over(w)).alias("_after"))
+    changed = ~F.coalesce(F.col("_before") == value, F.lit(False))
+    seen = seen.withColumn("_run", F.sum(changed.cast("int")).over(w))
+    seen = seen.withColumn("_equal", F.count(F.lit(1)).over(Window.partitionBy(*group, "_run")))
+    flag = (F.when(value.isNull(), "missing").when(~F.col("_checked"), "range")
+            .when(F.abs(value - (F.col("_before") + F.col("_after")) / 2) > spike + 1e-9, "spike")
+            .when(F.col("_equal") >= stuck, "stuck").otherwise("good"))
+    return (seen.where(F.col("_day") == ts.cast("date"))
+            .select("station_code", "timestamp", "normalized_value", flag.alias("flag")))
+
+
 def station_feed_backlog(raw_lines: DataFrame) -> DataFrame:
     """Per station and observation day: lines that landed after the day ended.
 
@@ -81,6 +120,10 @@ def station_monthly_climatology_job(spark: SparkSession, tables_dir: str) -> Dat
     return station_monthly_climatology(normalized_feed(spark, tables_dir))
 
 
+def station_quality_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_quality_flags(normalized_feed(spark, tables_dir))
+
+
 def station_feed_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_feed_backlog(read_raw(spark, tables_dir, "station_readings"))
 

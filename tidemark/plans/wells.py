@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import micros_between
 
-from tidemark.functions.text import is_number_text, strip_text
+from tidemark.functions.text import (
+    is_number_text, label_token, number_from_stripped, season_timestamp, strip_text,
+)
+from tidemark.operators.dedup import keep_first
 from tidemark.operators.normalize import load_wells, seasonal_columns
 from tidemark.plans.load import LOAD_WELL_LEVELS_SQL
 from tidemark.schema import NA_TOKENS
@@ -104,6 +107,44 @@ def dry_well_counts(raw_wells: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def well_dry_streaks(raw_wells: DataFrame) -> DataFrame:
+    """Per well, runs of consecutive survey seasons reported dry.
+
+    A well is its id and position; of lines that repeat one, the first counts.
+    Seasons follow their date. Any other cell, a missing one too, ends a run.
+    One line holds all seasons of a well, so runs are found inside the row.
+    Columns: well_id, latitude, longitude, first_season, last_season, seasons.
+    """
+    names = seasonal_columns(raw_wells)
+    cells = F.array(*[F.struct(season_timestamp(F.lit(name)).alias("season"), F.lit(i).alias("pos"),
+                               label_token(F.lit(name)).alias("token"),
+                               F.coalesce(F.lower(strip_text(F.col(f"`{name}`").cast("string"))) == "dry",
+                                          F.lit(False)).alias("dry"))
+                      for i, name in enumerate(names)])
+    lines = raw_wells.select(
+        F.coalesce("well_id", F.lit("nan")).alias("well_id"),
+        number_from_stripped(strip_text("latitude")).alias("latitude"),
+        number_from_stripped(strip_text("longitude")).alias("longitude"), "row_no", cells.alias("cells"))
+    wells = keep_first(lines.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()),
+                       ["well_id", "latitude", "longitude"], ["row_no"])
+    # Columns that differ only in punctuation name the same season; the first one counts.
+    wells = wells.withColumn("cells", F.array_sort(F.filter("cells", lambda c: c.season.isNotNull() & ~F.exists(
+        "cells", lambda o: (o.pos < c.pos) & (o.season == c.season) & (o.token == c.token)))))
+
+    def dry(at: Column) -> Column:
+        return F.coalesce(F.get("cells", at).dry, F.lit(False))
+
+    places = F.transform("cells", lambda c, i: i)
+    first = F.filter(places, lambda i: dry(i) & ~dry(i - 1))
+    last = F.filter(places, lambda i: dry(i) & ~dry(i + 1))
+    runs = wells.select("well_id", "latitude", "longitude", "cells",
+                        F.inline(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("first", "last"))
+    return runs.select("well_id", "latitude", "longitude",
+                       F.get("cells", F.col("first")).season.alias("first_season"),
+                       F.get("cells", F.col("last")).season.alias("last_season"),
+                       (F.col("last") - F.col("first") + 1).cast("long").alias("seasons"))
+
+
 def groundwater_level_forecast(well_signals: DataFrame) -> DataFrame:
     """Forecast each well's depth to water for the next pre- and post-monsoon season.
 
@@ -155,6 +196,10 @@ def dry_well_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dry_well_counts(read_raw(spark, tables_dir, "well_levels"))
 
 
+def well_dry_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return well_dry_streaks(read_raw(spark, tables_dir, "well_levels"))
+
+
 def groundwater_level_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groundwater_level_forecast(normalized_survey(spark, tables_dir))
 
