@@ -244,7 +244,7 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "ids", data: str = "data")
     coder = _shared(df.sparkSession, ranks_path, SPLIT_PATTERN)
 
     def run(arrays: pa.Array) -> pa.Array:
-        return pa.array([None if not a.is_valid else coder.value.decode(a.values.to_pylist()) for a in arrays],
+        return pa.array([None if not a.is_valid else coder.value.decode(a.values.to_numpy().tolist()) for a in arrays],
                         pa.binary())
 
     return df.withColumn(data, arrow_function(run, "binary")(F.col(ids)))
