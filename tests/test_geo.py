@@ -185,3 +185,16 @@ def test_wkt_round_trips(spark):
         assert "E" not in r.w and "e" not in r.w
         a, b = r.w[len("POINT("):-1].split(" ")
         assert float(a) == lon and float(b) == lat
+
+
+def test_nearly_antipodal_distances(spark):
+    # Published values of hard pairs, the first point at (0, 0).
+    expected = {(0.5, 179.5): 19936288.579, (0.5, 179.7): 19944127.421, (0.0, 180.0): 20003931.4586}
+    schema = "signal_id long, geom struct<lon:double,lat:double>"
+    df = spark.createDataFrame([(i, (lon, lat)) for i, (lat, lon) in enumerate([*expected, (10.0, 10.0)])], schema)
+    got = {r.signal_id: r.distance_m for r in spatial.geodesic_distance(df, 0.0, 0.0).collect()}
+    for i, metres in enumerate(expected.values()):
+        assert abs(got[i] - metres) < 1e-3
+    assert abs(got[3] - vincenty_m(0, 0, 10, 10)) < 1e-3
+    within = spatial.within_radius(df, 0.0, 0.0, 19_940_000.0)
+    assert {r.signal_id for r in within.collect()} == {0, 3}

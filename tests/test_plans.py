@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.plans import maintenance, registry_reports, signal_reports, spatial, stations, wells
+from tidemark.plans import maintenance, registry_reports, signal_reports, sites, spatial, stations, wells
+from tidemark.sources.tables import read_signals
 
 JOBS = [getattr(m, n) for m in (signal_reports, registry_reports, spatial, wells, stations)
         for n in sorted(dir(m)) if n.endswith("_job")]
@@ -47,7 +49,6 @@ def test_window_check_sees_windows(spark, small_dir):
 def test_clustered_store_prunes_year_folders(spark, small_dir):
     import tempfile
     from tidemark.plans import maintenance
-    from tidemark.sources.tables import read_signals
     path = tempfile.mkdtemp(prefix="clustered-") + "/signals"
     maintenance.cluster_signals(read_signals(spark, small_dir), path)
     clustered = maintenance.read_clustered_signals(spark, path)
@@ -57,3 +58,22 @@ def test_clustered_store_prunes_year_folders(spark, small_dir):
     plain = spatial.region_time_search(read_signals(spark, small_dir))
     key = lambda r: r.signal_id
     assert sorted(q.collect(), key=key) == sorted(plain.collect(), key=key)
+
+
+def test_few_valued_keys_do_not_shuffle_readings(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        for job in (signal_reports.feature_outliers_job, sites.seasonal_anomaly_scores_job):
+            joins = re.findall(r"(\w+Join) \[feature_type#\d+(?:, month_of_year#\d+)?\]", _plan(job(spark, small_dir)))
+            assert joins and set(joins) == {"BroadcastHashJoin"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_clustered_store_keeps_empty_features(spark, tmp_path, small_dir):
+    signals = read_signals(spark, small_dir).limit(30).withColumn(
+        "feature_type", F.when(F.col("signal_id") % 3 == 0, "").when(F.col("signal_id") % 3 == 1, "x"))
+    signals = spark.createDataFrame(signals.collect(), signals.schema)
+    got = maintenance.cluster_signals(signals, str(tmp_path / "clustered"), task_rows=10)
+    assert got.exceptAll(signals).isEmpty() and got.count() == signals.count()

@@ -123,3 +123,13 @@ def test_dense_cluster_and_threshold_neighbours(spark):
             assert got[m] == (min(members)[0], min(members)[1], len(members))
     assert got[far][2] == 61
     assert got[(0.0, 179.9996)][2] == 2
+
+
+def test_dense_square_compares_no_points(spark):
+    # Made-up positions: 4,000 points spread evenly over a square of 100 m.
+    points = spark.range(4000).select((F.lit(45.0) + F.rand(1) * 0.0009).alias("latitude"),
+                                      (F.lit(10.0) + F.rand(2) * 0.00127).alias("longitude"))
+    cells = sites.cells_of(sites.with_micro_cells(points))
+    linked, undecided = sites.linked_cells(cells, sites.SITE_LINK_M)
+    assert undecided.isEmpty()
+    assert linked.select("label").distinct().count() == 1

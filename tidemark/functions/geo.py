@@ -14,8 +14,9 @@ never pushed below it.
 
 Vincenty converges linearly with a factor close to the flattening
 (about 1/300) per step; six steps reach well under a millimetre for any
-pair that is not nearly antipodal (above about 19,000 km apart), which is
-where the formula itself stops converging.
+pair up to about 18,000 km apart. Nearly antipodal points, where the formula
+stops converging, are measured by :func:`geodesic_m`: it splits the path
+where it crosses the belt halfway between them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 import math
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ WGS84_B = (1 - WGS84_F) * WGS84_A
 MIN_CURVATURE_RADIUS = WGS84_B ** 2 / WGS84_A
 
 VINCENTY_ITERATIONS = 6
-MAX_RADIUS_M = 19_000_000.0
+# Up to this distance the unrolled formula is exact to well under a millimetre.
+CONVERGED_M = 17_900_000.0
 
 
 def _lit(x) -> Column:
@@ -130,6 +133,68 @@ def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2,
     return df.select(*cols, F.explode(F.array(dist)).alias(out))
 
 
+def _half_way_m(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """Vincenty's inverse formula over arrays, for points far from antipodal."""
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    u1, u2 = (np.arctan((1 - f) * np.tan(np.radians(x))) for x in (lat1, lat2))
+    span = np.radians(np.mod(lon2 - lon1 + 180.0, 360.0) - 180.0)
+    lam = span
+    for step in range(VINCENTY_ITERATIONS + 2):
+        sin_s = np.hypot(np.cos(u2) * np.sin(lam), np.cos(u1) * np.sin(u2) - np.sin(u1) * np.cos(u2) * np.cos(lam))
+        cos_s = np.sin(u1) * np.sin(u2) + np.cos(u1) * np.cos(u2) * np.cos(lam)
+        s = np.arctan2(sin_s, cos_s)
+        sin_a = np.cos(u1) * np.cos(u2) * np.sin(lam) / np.where(sin_s == 0, 1.0, sin_s)
+        cos2_a = 1 - sin_a ** 2
+        mid = np.where(cos2_a < 1e-15, 0.0, cos_s - 2 * np.sin(u1) * np.sin(u2) / np.maximum(cos2_a, 1e-15))
+        c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
+        lam = span + (1 - c) * f * sin_a * (s + c * sin_s * (mid + c * cos_s * (2 * mid ** 2 - 1)))
+    k = cos2_a * (a * a - b * b) / (b * b)
+    big = 1 + k / 16384 * (4096 + k * (-768 + k * (320 - 175 * k)))
+    small = k / 1024 * (256 + k * (-128 + k * (74 - 47 * k)))
+    turn = small * sin_s * (mid + small / 4 * (cos_s * (2 * mid ** 2 - 1) - small / 6 * mid * (4 * sin_s ** 2 - 3)
+                                               * (4 * mid ** 2 - 3)))
+    return b * big * (s - turn)
+
+
+def geodesic_m(lat0: float, lon0: float, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """Metres from one point to many, nearly antipodal ones included.
+
+    Every path to the far side of the Earth crosses the belt 90 degrees away
+    from the start. For a crossing point, both halves are short enough for the
+    plain formula, so the distance is the smallest sum over the belt. It is a
+    smooth function of the bearing with at most two dips, found by a
+    golden-section search in each of 16 sectors at once.
+    """
+    lat, lon = np.asarray(lat, dtype=float), np.asarray(lon, dtype=float)
+    p0, p = math.radians(lat0), np.radians(lat)
+    cosine = math.sin(p0) * np.sin(p) + math.cos(p0) * np.cos(p) * np.cos(np.radians(lon - lon0))
+    result = _half_way_m(lat0, lon0, lat, lon)
+    far = np.flatnonzero(cosine < math.cos(CONVERGED_M / WGS84_A))
+    if not len(far):
+        return result
+    q_lat, q_lon = lat[far, None], lon[far, None]
+
+    def through(bearing):
+        m_lat = np.degrees(np.arcsin(np.clip(math.cos(p0) * np.cos(bearing), -1.0, 1.0)))
+        m_lon = lon0 + np.degrees(np.arctan2(np.sin(bearing), -math.sin(p0) * np.cos(bearing)))
+        return _half_way_m(lat0, lon0, m_lat, m_lon) + _half_way_m(m_lat, m_lon, q_lat, q_lon)
+
+    golden = (math.sqrt(5) - 1) / 2
+    low = np.tile(np.arange(16) * (math.pi / 8), (len(far), 1))
+    high = low + math.pi / 8
+    x, y = high - golden * (high - low), low + golden * (high - low)
+    fx, fy = through(x), through(y)
+    for _ in range(28):
+        left = fx < fy
+        low, high = np.where(left, low, x), np.where(left, y, high)
+        new = np.where(left, high - golden * (high - low), low + golden * (high - low))
+        value = through(new)
+        x, y = np.where(left, new, y), np.where(left, x, new)
+        fx, fy = np.where(left, value, fy), np.where(left, fx, value)
+    result[far] = np.minimum(fx, fy).min(axis=1)
+    return result
+
+
 def radius_box(lat_col: Column | str, lon_col: Column | str,
                lat0: float, lon0: float, radius_m: float) -> Column:
     """A cheap latitude/longitude box that contains every point within the radius.
@@ -138,8 +203,6 @@ def radius_box(lat_col: Column | str, lon_col: Column | str,
     skip row groups. Longitudes outside [-180, 180) are let through and left
     to the exact distance test.
     """
-    if radius_m > MAX_RADIUS_M:
-        raise ValueError(f"radius above {MAX_RADIUS_M:.0f} m is not supported")
     lat = F.col(lat_col) if isinstance(lat_col, str) else lat_col
     lon = F.col(lon_col) if isinstance(lon_col, str) else lon_col
     delta = radius_m / MIN_CURVATURE_RADIUS

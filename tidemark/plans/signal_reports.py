@@ -172,15 +172,15 @@ WHERE normalized_value > (SELECT avg(normalized_value) + 2 * stddev_samp(normali
 def feature_outliers(signals: DataFrame, k: float = 2.0) -> DataFrame:
     """Readings strictly above their own feature's mean + k sample deviations.
 
-    The per-feature thresholds are a tiny aggregate (one row per feature);
-    adaptive execution broadcasts it by its measured size.
+    The thresholds have one row a kind of measurement and are broadcast: a
+    shuffle by these few values would put most readings into a few tasks.
     """
     thresholds = (_has_value(signals).groupBy("feature_type")
                   .agg((F.avg("normalized_value") + F.lit(float(k)) * F.stddev_samp("normalized_value"))
                        .alias("threshold"))
                   .where(F.col("threshold").isNotNull()))
     return (_has_value(signals).select("signal_id", "feature_type", "normalized_value")
-            .join(thresholds, "feature_type")
+            .join(F.broadcast(thresholds), "feature_type")
             .where(F.col("normalized_value") > F.col("threshold"))
             .select("signal_id", "feature_type", "normalized_value", "threshold"))
 

@@ -17,16 +17,16 @@ SITE_LINK_M = 100.0
 # Upper bound of the length of one degree of latitude, and of longitude at
 # the equator, on the WGS84 ellipsoid (111,694 m), rounded up.
 M_PER_DEG_MAX = 111_700.0
-MICRO_SIDE_M = 50.0
+MICRO_SIDE_M = 24.0
 
 
 def _micro_cell(lat: Column, lon: Column) -> tuple[Column, Column]:
-    """Cell of a point such that any two points of one cell are within 100 m.
+    """Cell of a point such that any two points of touching cells are within 100 m.
 
-    Rows are 50 m of latitude; inside a row, columns are 50 m of longitude
+    Rows are 24 m of latitude; inside a row, columns are 24 m of longitude
     measured on the row's edge nearest the equator, where a degree of
     longitude is longest. Going along the meridian, then along the
-    parallel, bounds the distance by 50 + 50 m.
+    parallel, bounds the distance by 48 + 48 m.
     """
     dlat = MICRO_SIDE_M / M_PER_DEG_MAX
     row = F.floor(lat / F.lit(dlat))
@@ -56,52 +56,66 @@ def _max_distance_bound(a: str, b: str) -> Column:
             + lon_span * F.lit(M_PER_DEG_MAX) * F.cos(F.radians(widest)))
 
 
+def with_micro_cells(locations: DataFrame) -> DataFrame:
+    """Locations (latitude, longitude) with their micro-cell, as ``_cell``."""
+    row, col = _micro_cell(F.col("latitude"), F.col("longitude"))
+    return locations.withColumn("_cell", F.struct(row.alias("r"), col.alias("c")))
+
+
+def cells_of(locations: DataFrame) -> DataFrame:
+    """One row per occupied micro-cell: its smallest location, their number and their box."""
+    return locations.groupBy("_cell").agg(
+        F.min(F.struct("latitude", "longitude")).alias("rep"), F.count(F.lit(1)).alias("n"),
+        F.min("latitude").alias("lo_lat"), F.max("latitude").alias("hi_lat"),
+        F.min("longitude").alias("lo_lon"), F.max("longitude").alias("hi_lon"))
+
+
+def linked_cells(cells: DataFrame, link_m: float) -> tuple[DataFrame, DataFrame]:
+    """Cells linked by their boxes alone, and the pairs that their points must decide.
+
+    Returns (node, label) of the components, and (a_cell, b_cell) of nearby
+    cells in different ones.
+    """
+    box = F.struct("lo_lat", "hi_lat", "lo_lon", "hi_lon")
+    a, b = (cells.select(F.col("_cell").alias(f"{x}_cell"), F.col("rep.latitude").alias(f"{x}_lat"),
+                         F.col("rep.longitude").alias(f"{x}_lon"), box.alias(f"{x}_box")) for x in "ab")
+    # Cells holding a linked pair have representatives within 100 + 2 x 48 m.
+    near = stable(distance_join(a, b, 2 * link_m, "a_lat", "a_lon", "b_lat", "b_lon")
+                  .where(F.col("a_cell") < F.col("b_cell"))
+                  .select("a_cell", "b_cell", (_max_distance_bound("a_box", "b_box") <= F.lit(float(link_m))).alias("sure")))
+    labels = stable(component_labels(near.where("sure").select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))))
+    a_label, b_label = (labels.select(F.col("node").alias(f"{x}_cell"), F.col("label").alias(f"_{x}")) for x in "ab")
+    undecided = (near.where("not sure").join(a_label, "a_cell", "left").join(b_label, "b_cell", "left")
+                 .where(F.coalesce("_a", "a_cell") != F.coalesce("_b", "b_cell")).select("a_cell", "b_cell"))
+    return labels, undecided
+
+
 def colocated_site_groups(signals: DataFrame, link_m: float = SITE_LINK_M) -> DataFrame:
     """Sites: locations linked by chains of hops of at most ``link_m`` metres.
 
     Locations are the distinct (latitude, longitude) pairs of signals with a
     point, so a station that reports a million times is one location.
-    Locations are bucketed into micro-cells whose points are all within
-    100 m of each other, so a dense cluster is linked inside its cell
-    without comparing its points. Nearby cells (found by a grid-cell
-    distance join on one point per cell) are linked outright when their
-    boxes lie within the link distance; only cell pairs that straddle it
+    Locations are bucketed into micro-cells so small that touching cells
+    always link, so a dense area becomes one site without comparing any of its
+    points. Nearby cells are found by a grid-cell distance join on one point
+    per cell. Only those that lie apart and are still in different sites
     compare their points with the exact geodesic. Sites are the connected
     components, each named after its smallest (latitude, longitude).
     """
     if link_m != SITE_LINK_M:
         raise ValueError("micro-cells are sized for a 100 m link distance")
-    locs = (signals.where(F.col("geom").isNotNull())
-            .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("signals")))
-    row, col = _micro_cell(F.col("latitude"), F.col("longitude"))
-    locs = locs.withColumn("_cell", F.struct(row.alias("r"), col.alias("c")))
-    locs = stable(locs)
-    cells = stable(locs.groupBy("_cell").agg(
-        F.min(F.struct("latitude", "longitude")).alias("rep"),
-        F.count(F.lit(1)).alias("n"),
-        F.min("latitude").alias("lo_lat"), F.max("latitude").alias("hi_lat"),
-        F.min("longitude").alias("lo_lon"), F.max("longitude").alias("hi_lon")))
-    # Cells holding a linked pair have representatives within 100 + 2 x 100 m.
-    a = cells.select(F.col("_cell").alias("a_cell"), F.col("rep.latitude").alias("a_lat"),
-                     F.col("rep.longitude").alias("a_lon"),
-                     F.struct("lo_lat", "hi_lat", "lo_lon", "hi_lon").alias("a_box"))
-    b = cells.select(F.col("_cell").alias("b_cell"), F.col("rep.latitude").alias("b_lat"),
-                     F.col("rep.longitude").alias("b_lon"),
-                     F.struct("lo_lat", "hi_lat", "lo_lon", "hi_lon").alias("b_box"))
-    near = (distance_join(a, b, 3 * link_m, "a_lat", "a_lon", "b_lat", "b_lon")
-            .where(F.col("a_cell") < F.col("b_cell")))
-    near = near.withColumn("_sure", _max_distance_bound("a_box", "b_box") <= F.lit(float(link_m)))
-    sure = near.where(F.col("_sure")).select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
-    open_pairs = near.where(~F.col("_sure")).select("a_cell", "b_cell")
-    pa = locs.select(F.col("_cell").alias("a_cell"), F.col("latitude").alias("pa_lat"),
-                     F.col("longitude").alias("pa_lon"))
-    pb = locs.select(F.col("_cell").alias("b_cell"), F.col("latitude").alias("pb_lat"),
-                     F.col("longitude").alias("pb_lon"))
-    point_pairs = open_pairs.join(pa, "a_cell").join(pb, "b_cell")
+    locs = stable(with_micro_cells(signals.where(F.col("geom").isNotNull())
+                                   .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("signals"))))
+    cells = stable(cells_of(locs))
+    linked, undecided = linked_cells(cells, link_m)
+    pa, pb = (locs.select(F.col("_cell").alias(f"{x}_cell"), F.col("latitude").alias(f"p{x}_lat"),
+                          F.col("longitude").alias(f"p{x}_lon")) for x in "ab")
+    point_pairs = undecided.join(pa, "a_cell").join(pb, "b_cell")
     checked = (with_geodesic_distance(point_pairs, "pa_lat", "pa_lon", "pb_lat", "pb_lon", "_d")
                .where(F.col("_d") <= F.lit(float(link_m)))
                .select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")).distinct())
-    labels = component_labels(sure.unionByName(checked))
+    known = linked.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+    labels = component_labels(known.unionByName(checked))
     cell_site = (cells.join(labels, F.col("_cell") == F.col("node"), "left")
                  .withColumn("_component", F.coalesce(F.col("label"), F.col("_cell"))))
     sites = cell_site.groupBy("_component").agg(F.min("rep").alias("_site"), F.sum("n").alias("locations"))
@@ -132,8 +146,9 @@ def seasonal_anomaly_scores(signals: DataFrame, min_count: int = MIN_BASELINE,
     spread falls back to the feature's calendar month, then to the feature
     as a whole. ``z_score`` is (value - mean) / deviation; a reading is an
     anomaly when its absolute score exceeds ``z_limit``. Missing readings
-    are listed with NULL scores. Baselines are small aggregates joined back
-    by key; adaptive execution broadcasts them when they are small.
+    are listed with NULL scores. The baselines of features and their months
+    have at most 13 rows a kind of measurement and are broadcast, so that the
+    readings are never shuffled by these few values.
     """
     s = signals.select(
         "signal_id", "feature_type", "normalized_value",
@@ -151,8 +166,8 @@ def seasonal_anomaly_scores(signals: DataFrame, min_count: int = MIN_BASELINE,
     month = baseline(["feature_type", "month_of_year"], "m")
     whole = baseline(["feature_type"], "f")
     j = (s.join(cell, ["feature_type", "lat_cell", "lon_cell", "month_of_year"], "left")
-         .join(month, ["feature_type", "month_of_year"], "left")
-         .join(whole, ["feature_type"], "left"))
+         .join(F.broadcast(month), ["feature_type", "month_of_year"], "left")
+         .join(F.broadcast(whole), ["feature_type"], "left"))
 
     def usable(p):
         return (F.col(f"{p}_n") >= F.lit(min_count)) & (F.col(f"{p}_sd") > 0)

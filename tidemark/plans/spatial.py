@@ -8,10 +8,15 @@ exact geodesic distance only for the rows left.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions.geo import radius_box, with_geodesic_distance
+from tidemark.functions.geo import CONVERGED_M, WGS84_A, geodesic_m, radius_box, with_geodesic_distance
 from tidemark.functions.numeric import round3, whole_km
 from tidemark.operators.spatial_join import distance_join
 from tidemark.plans.signal_reports import month_start
@@ -27,13 +32,36 @@ REGION_START = "2020-01-01 00:00:00"
 REGION_END = "2022-12-31 00:00:00"
 
 
+def distance_to_point(signals: DataFrame, lon0: float, lat0: float, out: str = "distance_m") -> DataFrame:
+    """``signals`` that have a geom, with their distance in metres to a point anywhere on Earth.
+
+    Rows around the antipode of the point, where the native formula does not
+    converge, are read by a box of their own and measured in Arrow batches.
+    """
+    reach = math.pi * WGS84_A - CONVERGED_M
+    across = radius_box("geom.lat", "geom.lon", -lat0, lon0 - 180.0 if lon0 >= 0 else lon0 + 180.0, reach)
+    near = with_geodesic_distance(signals.where(~across), "geom.lat", "geom.lon", lat0, lon0, out)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            point = batch.column("geom")
+            metres = geodesic_m(lat0, lon0, *(point.field(c).to_numpy(zero_copy_only=False) for c in ("lat", "lon")))
+            yield batch.append_column(out, pa.array(metres, pa.float64()))
+
+    schema = T.StructType([*signals.schema.fields, T.StructField(out, T.DoubleType())])
+    return near.unionByName(signals.where(across).mapInArrow(measure, schema))
+
+
 def within_radius(signals: DataFrame, lon0: float, lat0: float, radius_m: float,
                   out: str = "distance_m") -> DataFrame:
     """Signals with non-NULL geom within the radius, with the distance added."""
     boxed = signals.where(F.col("geom").isNotNull()
                           & radius_box("geom.lat", "geom.lon", lat0, lon0, radius_m))
     boxed = spread(boxed, "signal_id" if "signal_id" in boxed.columns else None)
-    d = with_geodesic_distance(boxed, "geom.lat", "geom.lon", lat0, lon0, out)
+    if radius_m > CONVERGED_M:
+        d = distance_to_point(boxed, lon0, lat0, out)
+    else:
+        d = with_geodesic_distance(boxed, "geom.lat", "geom.lon", lat0, lon0, out)
     return d.where(F.col(out) <= F.lit(float(radius_m)))
 
 
@@ -67,8 +95,7 @@ def geodesic_distance(signals: DataFrame, lon0: float = PROXIMITY_CENTRE[0],
                       lat0: float = PROXIMITY_CENTRE[1]) -> DataFrame:
     """Metres from every signal with a point to the given point."""
     base = spread(signals.where(F.col("geom").isNotNull()).select("signal_id", "geom"), "signal_id")
-    return with_geodesic_distance(base, "geom.lat", "geom.lon", lat0, lon0, "distance_m").select(
-        "signal_id", "distance_m")
+    return distance_to_point(base, lon0, lat0).select("signal_id", "distance_m")
 
 
 def proximity_band_counts(signals: DataFrame, lon0: float = PROXIMITY_CENTRE[0], lat0: float = PROXIMITY_CENTRE[1],

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import micros_between
-
+from tidemark.functions.geo import with_geodesic_distance
 from tidemark.functions.text import (
     is_number_text, label_token, number_from_stripped, season_timestamp, strip_text,
 )
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.normalize import load_wells, seasonal_columns
+from tidemark.operators.spatial_join import covering_cells
 from tidemark.plans.load import LOAD_WELL_LEVELS_SQL
 from tidemark.schema import NA_TOKENS
 from tidemark.sources.tables import read_raw
@@ -176,6 +177,37 @@ def groundwater_level_forecast(well_signals: DataFrame) -> DataFrame:
 
 # --- Jobs over a folder of tables ------------------------------------------
 
+MAP_CELL_DEG = 0.25
+MAP_RADIUS_M = 50_000.0
+
+
+def groundwater_depth_map(well_signals: DataFrame, cell_deg: float = MAP_CELL_DEG,
+                          radius_m: float = MAP_RADIUS_M) -> DataFrame:
+    """Depth to water on a regular grid for every season, by inverse distance squared.
+
+    A grid cell takes the readings within ``radius_m`` of its centre; a reading
+    exactly at the centre outweighs all others. Cells out of reach of every
+    reading are absent. Readings are first summed by season and place, and
+    distances are measured once per place, not once per season.
+    """
+    place = ["latitude", "longitude"]
+    readings = (well_signals.where(F.col("normalized_value").isNotNull() & F.col("latitude").between(-90, 90))
+                .groupBy("timestamp", *place)
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("normalized_value").alias("total")))
+    reached = (readings.select(*place).distinct()
+               .withColumn("_cell", F.explode(covering_cells(F.col("latitude"), F.col("longitude"), radius_m, cell_deg)))
+               .select(*place, ((F.col("_cell.cell_lat") + 0.5) * cell_deg).alias("cell_latitude"),
+                       ((F.col("_cell.cell_lon") + 0.5) * cell_deg).alias("cell_longitude"))
+               .where(F.abs("cell_latitude") < 90))
+    reached = with_geodesic_distance(reached, "cell_latitude", "cell_longitude", "latitude", "longitude", "metres").where(
+        F.col("metres") <= radius_m)
+    at_centre, weight = F.col("metres") == 0, F.try_divide(F.lit(1.0), F.col("metres") * F.col("metres"))
+    return (readings.join(reached, place).groupBy("timestamp", "cell_latitude", "cell_longitude")
+            .agg(F.sum("n").alias("readings"),
+                 F.coalesce(F.try_divide(F.sum(F.when(at_centre, F.col("total"))), F.sum(F.when(at_centre, F.col("n")))),
+                            F.sum(F.col("total") * weight) / F.sum(F.col("n") * weight)).alias("depth_m")))
+
+
 def normalized_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_wells(read_raw(spark, tables_dir, "well_levels"), None)
 
@@ -200,6 +232,10 @@ def well_dry_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return well_dry_streaks(read_raw(spark, tables_dir, "well_levels"))
 
 
+def groundwater_depth_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groundwater_depth_map(normalized_survey(spark, tables_dir))
+
+
 def groundwater_level_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groundwater_level_forecast(normalized_survey(spark, tables_dir))
 
