@@ -135,6 +135,31 @@ def test_toxic_passages_are_found_in_held_out_texts(spark, odd):
     assert toxicity.with_toxicity(odd, nothing).where("toxicity.score >= 0.5").count() == 0
 
 
+def made_up_texts(count, every, seed):
+    """(id, text, toxic) rows: texts that share common words; one in ``every`` holds made-up insults."""
+    random = np.random.default_rng(seed)
+    common = ["the", "of", "and", "are", "in", "to", "is", "on"]
+    words = ["".join(random.choice(list("aeioulmnrst"), 5)) for _ in range(3000)]
+    rows = []
+    for i in range(count):
+        text = common + random.choice(words, 60).tolist()
+        if i % every == 0:
+            text[30:30] = random.choice(["grumbo", "snarfle", "blotchit"], 2).tolist()
+        rows.append((i, " ".join(text), int(i % every == 0)))
+    return rows
+
+
+def test_only_copies_share_their_weight(spark):
+    rows = made_up_texts(40, 4, 5)
+    text = rows[1][1].split()
+    copies = [(100 + i, " ".join(text[:60] + [f"new{i}"] + text[61:]), 0) for i in range(19)]
+    table = spark.createDataFrame(rows + copies, "row long, text string, toxic int")
+    marked = table.withColumn("marks", toxicity.arrow_function(toxicity._copy_marks, "array<long>")("text"))
+    weights = dict(map(tuple, toxicity._copy_weights(marked).collect()))
+    assert all(weights[i] == 1 for i in range(40) if i != 1)
+    assert 0.8 < sum(weights[i] for i in (1, *range(100, 119))) < 2
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body class="has-menu"><header>Top</header>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice"><div>We use cookies</div> on this site</div>
 <article><header><h1>A &amp; B</h1></header><p>First <b>bold</b>&nbsp;line<br>goes on.<p>Second.<aside>Related things</aside>

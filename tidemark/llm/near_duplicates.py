@@ -142,7 +142,7 @@ def signatures(owner: np.ndarray, runs: np.ndarray, counts: np.ndarray, texts: i
         state["time"] = state["time"] + _gap(state["seed"], state["draw"]) / state["length"]
 
 
-def _groups(texts: list[str]):
+def text_groups(texts: list[str]):
     """Slices of the list that hold about ``_WORDS_AT_ONCE`` words each."""
     start = size = 0
     for i, text in enumerate(texts):
@@ -158,7 +158,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
     """For each text with words: digest of its multiset, and a key for each band."""
     rows = []
     given = texts.to_pylist()
-    for start, end in _groups(given):
+    for start, end in text_groups(given):
         part = given[start:end]
         full = [i for i, t in enumerate(part) if t and not t.isspace()]
         own: list[dict | None] = [None] * len(part)
@@ -180,7 +180,7 @@ def _elements(texts: pa.Array) -> pa.Array:
     """Each text's multiset as a set: the k-th copy of a run is an element of its own."""
     rows = []
     given = texts.to_pylist()
-    for start, end in _groups(given):
+    for start, end in text_groups(given):
         owner, runs, counts = weighted_runs(given[start:end])
         which = np.repeat(np.arange(len(runs)), counts)
         copy = np.arange(len(which)) - (np.cumsum(counts) - counts)[which]

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import Memory, arrow_function, whole_text
+from tidemark.llm.near_duplicates import signatures, text_groups, weighted_runs
 from tidemark.operators.ids import stable
 from tidemark.sources.tables import read_table
 
@@ -41,6 +42,7 @@ SIGNIFICANT = 8.0  # least signed root of the likelihood ratio of a word between
 PRIOR_DOCUMENTS = 2.0  # weight of the prior, in documents
 BEGINNINGS = range(3, 9)  # lengths of word beginnings that count as words
 ORDINARY = -0.25  # weight of a word without a significant difference
+COPY_MARKS = 7  # odd, so that the median is one of them
 FOLDS = 5  # one fold in five is held out
 
 RESULT = "struct<score:double,passages:array<struct<start:int,end:int,score:double>>>"
@@ -121,6 +123,29 @@ class ToxicityModel:
         return self.__dict__ | {"_seen": None}
 
 
+def _copy_marks(texts: pa.Array) -> pa.Array:
+    """``COPY_MARKS`` numbers for each text; two texts agree in as large a share of them as they are alike."""
+    given = texts.to_pylist()
+    marks = np.zeros((len(given), COPY_MARKS), dtype=np.int64)
+    full = np.array([i for i, t in enumerate(given) if t and not t.isspace()], dtype=np.int64)
+    for start, end in text_groups([given[i] for i in full]):
+        part = full[start:end]
+        marks[part] = signatures(*weighted_runs([given[i] for i in part]), len(part), COPY_MARKS).view(np.int64)
+    return pa.array(list(marks), pa.list_(pa.int64()))
+
+
+def _copy_weights(rows: DataFrame) -> DataFrame:
+    """(row, weight): one over the number of texts that share most marks with the row's text.
+
+    The median over the marks passes over texts that have only a line or some
+    common words in common.
+    """
+    marks = rows.select("row", F.posexplode("marks").alias("place", "mark"))
+    shared = marks.groupBy("place", "mark").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    return (marks.join(F.broadcast(shared), ["place", "mark"], "left")
+            .groupBy("row").agg((1 / F.median(F.coalesce("texts", F.lit(1)))).alias("weight")))
+
+
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted number of toxic and of other documents that use each word."""
     features = Memory(word_features)
@@ -184,17 +209,16 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxici
 
     ``labelled`` is read several times and should be small; rows whose label is
     neither 0 nor 1 are left out. Copies of a text would lend its rare words
-    the weight of many, so texts that share their smallest word hash, as copies
-    do, count as one together. Without rows of both labels, or without any
-    telling word, the model finds no text toxic.
+    the weight of many, so a text and its copies, edited ones too, count as one
+    together. Without rows of both labels, or without any telling word, the
+    model finds no text toxic.
     """
     rows = labelled.select(whole_text(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where(
-        F.col("toxic").isin(0, 1)).withColumn(
-        "alike", F.array_min(F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w))))
-    # Materialised, the sample is looked up and parsed once. The list of sizes is no longer than the sample.
+        F.col("toxic").isin(0, 1)).withColumn("marks", arrow_function(_copy_marks, "array<long>")("text")).withColumn(
+        "row", F.monotonically_increasing_id())
+    # Materialised, the sample is looked up and parsed once. The lists joined to it are hardly longer than the sample.
     rows = stable(rows)
-    sizes = rows.groupBy("alike").agg((1 / F.count(F.lit(1))).alias("weight"))
-    rows = rows.join(F.broadcast(sizes), "alike").select("text", "toxic", "weight")
+    rows = rows.join(F.broadcast(_copy_weights(rows)), "row").select("text", "toxic", "weight")
     model = _fit_words(rows)
     if not model.weights:
         return model
