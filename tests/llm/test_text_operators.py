@@ -218,6 +218,14 @@ def test_duplicate_groups_match_brute_force(spark, odd):
     assert near_duplicates.duplicate_groups(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(None, a), (None, b), (7, b), (5, b), (3, c), (3, c), (3, "another text of the same key"), (None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter(
+        [(None, a), (5, b), (3, c), (3, "another text of the same key"), (None, None)])
+
+
 def test_entropies_and_likeness():
     data = np.frombuffer(os.urandom(200) + b"abcabc" * 30, dtype=np.uint8)
     for i, level in enumerate(fingerprints.window_entropies(data)):

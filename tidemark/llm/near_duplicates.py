@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import Memory, arrow_function, whole_text
 from tidemark.operators.components import component_labels
 from tidemark.operators.ids import stable
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
 RUN = 5  # words
@@ -273,10 +274,20 @@ def duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` with one document of each group: the one of the smallest key."""
-    groups = duplicate_groups(df, key, text)
-    first = groups.where(F.col(key) == F.col("group")).select(key)
-    return df.join(first, key, "left_semi")
+    """``df`` with one row of each group: the one of the smallest key.
+
+    Rows are told apart by a number of their own, so keys may be null or
+    repeated: rows without a key stay unless a row like them has one, and of
+    copies that share a key one stays.
+    """
+    # Written out, every later read sees the same numbers.
+    path = new_work_dir(df.sparkSession, "numbered")
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    order = F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))
+    first = (duplicate_groups(rows, "_row", text).join(rows.select("_row", order.alias("order")), "_row")
+             .groupBy("group").agg(F.min_by("_row", "order").alias("_row")))
+    return rows.join(first, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def duplicate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
