@@ -160,6 +160,14 @@ def test_only_copies_share_their_weight(spark):
     assert 0.8 < sum(weights[i] for i in (1, *range(100, 119))) < 2
 
 
+def test_toxic_texts_are_found_from_few_labels(spark):
+    table = spark.createDataFrame(made_up_texts(120, 6, 6), "doc_id long, text string, toxic int")
+    scored = toxicity.with_toxicity(table.where("doc_id >= 72"), toxicity.fit(table.where("doc_id < 72"))).collect()
+    found = [r["toxicity"].score >= 0.5 for r in scored if r["toxic"]]
+    flagged = [r["toxicity"].score >= 0.5 for r in scored if not r["toxic"]]
+    assert np.mean(found) > 0.7 and np.mean(flagged) < 0.1
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body class="has-menu"><header>Top</header>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice"><div>We use cookies</div> on this site</div>
 <article><header><h1>A &amp; B</h1></header><p>First <b>bold</b>&nbsp;line<br>goes on.<p>Second.<aside>Related things</aside>

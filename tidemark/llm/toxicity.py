@@ -38,7 +38,7 @@ from tidemark.sources.tables import read_table
 
 TRAINING_ROWS = 50_000
 MODEL_WORDS = 20_000
-SIGNIFICANT = 8.0  # least signed root of the likelihood ratio of a word between the two labels
+CHANCE = 2.5  # growth of the largest difference that chance gives, see ``least_difference``
 PRIOR_DOCUMENTS = 2.0  # weight of the prior, in documents
 BEGINNINGS = range(3, 9)  # lengths of word beginnings that count as words
 ORDINARY = -0.25  # weight of a word without a significant difference
@@ -162,6 +162,15 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                           "b": pa.array([float(other[n]) for n in names])})
 
 
+def least_difference(documents: float) -> float:
+    """Least root of a word's likelihood ratio between the labels that counts as significant.
+
+    The more documents, the more words are compared, and the largest of their
+    chance differences grows with the root of the logarithm of their number.
+    """
+    return math.sqrt(CHANCE * math.log(max(documents, 2.0)))
+
+
 def _fit_words(labelled: DataFrame) -> ToxicityModel:
     totals = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.sum("weight").alias("n")).collect()}
     if not totals.get(0) or not totals.get(1):
@@ -181,7 +190,7 @@ def _fit_words(labelled: DataFrame) -> ToxicityModel:
             .groupBy("word").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
             .where(a > share * n1)
             .select("word", odds.alias("odds"), F.sqrt(F.greatest(ratio, F.lit(0.0))).alias("z"))
-            .where(F.col("z") > SIGNIFICANT).orderBy(F.desc("z"), "word").limit(MODEL_WORDS).collect())
+            .where(F.col("z") > least_difference(n1 + n0)).orderBy(F.desc("z"), "word").limit(MODEL_WORDS).collect())
     return ToxicityModel({r["word"]: (r["odds"], r["z"]) for r in rows})
 
 
