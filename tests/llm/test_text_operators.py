@@ -247,6 +247,14 @@ def test_entropies_and_likeness():
     assert maker.digest(["short", text, "short"]) == [maker.digest(["short"])[0], whole, maker.digest(["short"])[0]]
 
 
+def test_short_texts_resemble_their_edited_copies():
+    maker = fingerprints.Fingerprinter(list(range(1001)))
+    text = "The ferry to the outer islands leaves at nine and returns before the evening tide."
+    for whole in (text, text[:40], text * 2):
+        a, b, c = maker.digest([whole, whole[:-5] + "flood", "Quarterly budget figures were published on Monday without comment."])
+        assert fingerprints.likeness(a, b) > 0.4 and fingerprints.likeness(a, c) < 0.2
+
+
 def test_next_texts_follow_in_descending_order(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_TOGETHER", 7)
     rows = [(i * i, f"text {i}") for i in range(50)]

@@ -5,6 +5,8 @@ fewer windows of the corpus have that entropy, the rarer it is. Of each run of
 64 neighbouring windows the rarest scores a point; windows with at least
 ``POINTS`` points characterise the text and are selected. Each sets five bits
 in a Bloom filter of 2048 bits; after 160 features the next filter starts.
+Texts with fewer than ``FEW`` such windows also get features from windows of 16
+and then of 4 bytes, chosen in the same way among as many neighbours.
 
 Two fingerprints are compared filter by filter: each filter of the shorter one
 is matched with the filter of the other that shares most bits with it, counted
@@ -27,6 +29,8 @@ from tidemark.sources.tables import read_table
 WINDOW = 64
 LEVELS = 1000  # entropy is measured in steps of one thousandth of its maximum
 POINTS = 16
+WIDTHS = (WINDOW, 16, 4)  # bytes of a window; the shorter ones serve texts with few features
+FEW = 8
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
 HASHES = 5
@@ -38,30 +42,29 @@ _BYTES_AT_ONCE = 1 << 17
 
 # Scaled contributions of a byte value that occurs c times in a window.
 _PART = np.array([0] + [round(c * np.log2(c) * 2 ** 20) for c in range(1, WINDOW + 1)], dtype=np.int64)
-_MOST = int(_PART[WINDOW])
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                      0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], dtype=np.uint64)
 
 
-def window_entropies(data: np.ndarray) -> np.ndarray:
+def window_entropies(data: np.ndarray, width: int = WINDOW) -> np.ndarray:
     """Entropy level (0 to ``LEVELS``) of every window of a byte array.
 
     From one window to the next a byte leaves and a byte enters; either changes
     the entropy by an amount that depends on how often its value occurs in the
-    63 bytes between.
+    bytes between.
     """
-    n = len(data)
-    if n < WINDOW:
+    n, most = len(data), int(_PART[width])
+    if n < width:
         return np.empty(0, dtype=np.int64)
     before, after = np.zeros(n, dtype=np.uint8), np.zeros(n, dtype=np.uint8)
-    for lag in range(1, WINDOW):
+    for lag in range(1, width):
         same = (data[lag:] == data[:-lag]).view(np.uint8)
         before[lag:] += same
         after[:-lag] += same
-    entering = _PART[before[WINDOW:] + 1] - _PART[before[WINDOW:]]
-    leaving = _PART[after[:-WINDOW]] - _PART[after[:-WINDOW] + 1]
-    total = np.cumsum(np.concatenate([[_PART[np.bincount(data[:WINDOW], minlength=256)].sum()], entering + leaving]))
-    return (_MOST - total) * LEVELS // _MOST
+    entering = _PART[before[width:] + 1] - _PART[before[width:]]
+    leaving = _PART[after[:-width]] - _PART[after[:-width] + 1]
+    total = np.cumsum(np.concatenate([[_PART[np.bincount(data[:width], minlength=256)].sum()], entering + leaving]))
+    return (most - total) * LEVELS // most
 
 
 def _batches(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -77,28 +80,29 @@ def _batches(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         start = end
 
 
-def _complete(starts: np.ndarray, windows: int) -> np.ndarray:
+def _complete(starts: np.ndarray, windows: int, width: int = WINDOW) -> np.ndarray:
     """Marks of the windows that lie within one text."""
     inside = np.ones(max(windows, 0), dtype=bool)
     for edge in starts[1:-1].tolist():
-        inside[max(edge - WINDOW + 1, 0):edge] = False
+        inside[max(edge - width + 1, 0):edge] = False
     return inside
 
 
 def entropy_counts(df: DataFrame, text: str = "text") -> list[int]:
-    """How many windows of all texts have each entropy level."""
+    """How many windows of all texts have each entropy level, for one of ``WIDTHS`` after the other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(LEVELS + 1, dtype=np.int64)
+        counts = np.zeros((len(WIDTHS), LEVELS + 1), dtype=np.int64)
         for batch in batches:
             for _, data, starts in _batches([t.encode() for t in batch[0].to_pylist()]):
-                levels = window_entropies(data)
-                counts += np.bincount(levels[_complete(starts, len(levels))], minlength=LEVELS + 1)
+                for own, width in zip(counts, WIDTHS):
+                    levels = window_entropies(data, width)
+                    own += np.bincount(levels[_complete(starts, len(levels), width)], minlength=LEVELS + 1)
         seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"level": pa.array(seen, pa.int32()), "windows": pa.array(counts[seen])})
+        yield pa.RecordBatch.from_pydict({"level": pa.array(seen, pa.int32()), "windows": pa.array(counts.ravel()[seen])})
 
     rows = df.select(whole_text(text)).mapInArrow(run, "level int, windows long").groupBy("level").agg(
         F.sum("windows").alias("windows")).collect()
-    counts = [0] * (LEVELS + 1)
+    counts = [0] * (len(WIDTHS) * (LEVELS + 1))
     for row in rows:
         counts[row["level"]] = row["windows"]
     return counts
@@ -108,47 +112,61 @@ class Fingerprinter:
     """Makes fingerprints; rarer entropy levels rank first, ties to the lower level."""
 
     def __init__(self, counts: list[int]):
-        self.rank = np.empty(LEVELS + 1, dtype=np.int64)
-        self.rank[np.argsort(np.array(counts), kind="stable")] = np.arange(LEVELS + 1)
+        every = np.zeros(len(WIDTHS) * (LEVELS + 1), dtype=np.int64)
+        every[:len(counts)] = counts
+        self.ranks = {}
+        for width, own in zip(WIDTHS, every.reshape(len(WIDTHS), -1)):
+            self.ranks[width] = np.empty(LEVELS + 1, dtype=np.int64)
+            self.ranks[width][np.argsort(own, kind="stable")] = np.arange(LEVELS + 1)
 
     def digest(self, texts: list[str]) -> list[bytes]:
-        """Bloom filters of each text, one after the other; a short text is one feature."""
-        result: list[bytes] = []
-        for _, data, starts in _batches([t.encode("utf-8") for t in texts]):
-            levels = window_entropies(data)
-            selected = self._select(levels, _complete(starts, len(levels)))
+        """Bloom filters of each text, one after the other; a text too short for any window is one feature."""
+        given = [t.encode("utf-8") for t in texts]
+        features = self._features(given, WINDOW)
+        for width in WIDTHS[1:]:
+            few = [i for i, own in enumerate(features) if len(own) < FEW and given[i]]
+            for i, more in zip(few, self._features([given[i] for i in few], width)):
+                features[i] = np.concatenate([features[i], more])
+        for i, text in enumerate(given):
+            if text and not len(features[i]):
+                features[i] = np.frombuffer(hashlib.blake2b(text, digest_size=8).digest(), dtype=np.uint64)
+        return [self._filters(own) for own in features]
+
+    def _features(self, texts: list[bytes], width: int) -> list[np.ndarray]:
+        """Hashes of the selected windows of each text."""
+        result: list[np.ndarray] = []
+        for _, data, starts in _batches(texts):
+            levels = window_entropies(data, width)
+            selected = self._select(levels, _complete(starts, len(levels), width), width)
+            size = min(width, 8)
             words = np.lib.stride_tricks.as_strided(
-                data, (max(len(data) - 7, 0), 8), (1, 1), writeable=False)
+                data, (max(len(data) - size + 1, 0), size), (1, 1), writeable=False)
             features = np.zeros(len(selected), dtype=np.uint64)
-            for k, factor in enumerate(_FACTORS):
-                word = np.ascontiguousarray(words[selected + 8 * k]).view(np.uint64).ravel()
+            for k, factor in enumerate(_FACTORS[:width // size]):
+                word = np.ascontiguousarray(words[selected + size * k]).view(f"u{size}").ravel()
                 features = (features ^ word) * factor
                 features ^= features >> np.uint64(29)
             bounds = np.searchsorted(selected, starts)
-            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                own = features[a:b]
-                if a == b and starts[i] < starts[i + 1]:
-                    whole = hashlib.blake2b(data[starts[i]:starts[i + 1]].tobytes(), digest_size=8).digest()
-                    own = np.frombuffer(whole, dtype=np.uint64)
-                result.append(self._filters(own))
+            result += [features[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         return result
 
-    def _select(self, levels: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    def _select(self, levels: np.ndarray, inside: np.ndarray, width: int) -> np.ndarray:
         """Positions of the windows that are the rarest of many neighbourhoods."""
         if len(levels) < 1:
             return np.empty(0, dtype=np.int64)
         # Rank and position in one number: the minimum is the rarest window, the leftmost of equals.
-        key = np.where(inside, self.rank[levels], LEVELS + 1) << 32 | np.arange(len(levels))
-        best = key
-        for step in (1, 2, 4, 8, 16, 32):
+        key = np.where(inside, self.ranks[width][levels], LEVELS + 1) << 32 | np.arange(len(levels))
+        best, step = key, 1
+        while step < width:
             if len(best) <= step:
                 return np.empty(0, dtype=np.int64)
             best = np.minimum(best[:-step], best[step:])
+            step *= 2
         # Neighbourhoods that reach into another text do not count.
         outside = np.concatenate([[0], np.cumsum(~inside)])
-        whole = outside[WINDOW:WINDOW + len(best)] == outside[:len(best)]
+        whole = outside[width:width + len(best)] == outside[:len(best)]
         points = np.bincount(best[whole] & 0xFFFFFFFF, minlength=len(levels))
-        return np.flatnonzero(points >= POINTS)
+        return np.flatnonzero(points >= POINTS * width // WINDOW)
 
     @staticmethod
     def _filters(features: np.ndarray) -> bytes:
