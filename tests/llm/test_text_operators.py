@@ -185,6 +185,15 @@ def test_main_text_keeps_the_article_only(spark):
     assert ("long text " * 20).strip() in got[5] and html.unescape("&lt;") not in got[5]
 
 
+def test_main_text_is_whole_without_article_tags():
+    long = ("long text " * 20).strip()
+    lines = ["A title", "By A. Writer", "1 May", "Paris", long, '<a href="/x">A linked paragraph</a>', long]
+    page = "<body><ul><li><a href='/'>Home</a></li></ul>" + "".join(f"<p>{x}</p>" for x in lines) + (
+        "<ul>" + "<li><a href='/'>More</a></li>" * 5 + "</ul><div class='footer'>Imprint</div></body>")
+    assert main_text.main_text(page).split("\n") == [*lines[:5], "A linked paragraph", long]
+    assert main_text.main_text("<nav>Menu</nav><h1>Short news</h1><p>Rain is due.</p>") == "Short news\nRain is due."
+
+
 def test_signatures_estimate_weighted_similarity():
     random = np.random.default_rng(3)
     a = {i: int(random.integers(1, 9)) for i in range(300)}

@@ -4,9 +4,11 @@ Markup is stripped into blocks, one line each. A line weighs as many
 characters as it has outside links; lines of menus, adverts, forms, comments
 and the like weigh nothing. The weights are summed over a sliding window of
 lines. Where the sum surges, the article starts; where it dives to nothing, the
-article ends; the weighing lines between are its text. On a page that marks its
-article (``article``, ``main``), only lines inside weigh, and any text there is
-a surge; elsewhere a surge takes ``SURGE`` characters.
+article ends. Short lines that lead into the surge, such as title and byline,
+belong to it, and so do linked lines between weighing ones. On a page that marks
+its article (``article``, ``main``), only lines inside weigh, and any text there
+is a surge; elsewhere a surge takes ``SURGE`` characters, or half the largest sum
+of the page if that is less, so that short articles are found too.
 """
 
 from __future__ import annotations
@@ -57,9 +59,9 @@ def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names & AROUND_NAMES) or (not in_article and bool(names & HEADERS))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Blocks in page order: (text, characters that weigh, inside an article)."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
+    """Blocks in page order: (text, characters that weigh, inside an article, inside page furniture)."""
+    lines: list[tuple[str, int, bool, bool]] = []
     text: list[str] = []
     linked: list[str] = []
     opened: list[tuple[str, bool, bool]] = []  # tag, inside an article, inside page furniture
@@ -70,7 +72,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
             links = len(" ".join(html.unescape("".join(linked)).split()))
-            lines.append((words, 0 if around else max(len(words) - links, int(in_article)), in_article))
+            lines.append((words, 0 if around else max(len(words) - links, int(in_article)), in_article, around))
         text.clear()
         linked.clear()
 
@@ -119,16 +121,25 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str) -> str:
     """Main text of one page, one block per line; empty if there is none."""
     lines = page_lines(page)
-    marked = any(weight and inside for _, weight, inside in lines)
-    weights = [weight if inside or not marked else 0 for _, weight, inside in lines]
-    surge = 0 if marked else SURGE
+    marked = any(weight and inside for _, weight, inside, _ in lines)
+    weights = [weight if inside or not marked else 0 for _, weight, inside, _ in lines]
     total = [0, *accumulate(weights + [0] * WINDOW)]
-    kept, reading = [], False
-    for i, (text, _, _) in enumerate(lines):
-        ahead = total[i + WINDOW] - total[i]
+    sums = [total[i + WINDOW] - total[i] for i in range(len(lines))]
+    surge = 0 if marked else min(SURGE, max(sums, default=0) / 2)
+    kept: list[str] = []
+    short: list[str] = []  # weighing lines just before, which a surge takes in
+    linked: list[str] = []  # lines that stay if a weighing one follows
+    reading = begun = False
+    for (text, _, _, around), weight, ahead in zip(lines, weights, sums):
         reading = ahead > 0 if reading else ahead > surge
-        if reading and weights[i]:
-            kept.append(text)
+        if reading and weight:
+            kept += [*short, *linked, text]
+            short, linked, begun = [], [], True
+        elif reading and begun:
+            linked += [] if around or marked else [text]
+        else:
+            short = [*short, text] if weight else []
+            linked, begun = [], False
     return "\n".join(kept)
 
 
