@@ -27,16 +27,19 @@ exactly, but not all with all:
    across components by prefix filtering: sorted from the rarest element of the
    multisets to the most frequent, near duplicates must share an element early
    on. Variants of one text whose edits differ share only its frequent part and
-   never meet, however many there are.
+   never meet, however many there are. Texts of the component that holds an element
+   most often are only compared with texts of others, not with each other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +56,7 @@ BANDS, ROWS = 30, 5
 COMPONENTS = BANDS * ROWS
 
 # Texts are worked on in groups of about this many words, to bound memory.
-_WORDS_AT_ONCE = 1 << 19
+_WORDS_AT_ONCE = 1 << 17
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 _ODD = np.array([xxhash.xxh3_64_intdigest(b"%d" % i) | 1 for i in range(max(RUN, ROWS))], dtype=np.uint64)
 
@@ -143,24 +146,27 @@ def signatures(owner: np.ndarray, runs: np.ndarray, counts: np.ndarray, texts: i
         state["time"] = state["time"] + _gap(state["seed"], state["draw"]) / state["length"]
 
 
-def text_groups(texts: list[str]):
-    """Slices of the list that hold about ``_WORDS_AT_ONCE`` words each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text) // 6
+def text_groups(lengths: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of texts that hold about ``_WORDS_AT_ONCE`` words each."""
+    start = end = size = 0
+    for end, length in enumerate(lengths, 1):
+        size += length // 6
         if size > _WORDS_AT_ONCE:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+            yield start, end
+            start, size = end, 0
+    if start < end:
+        yield start, end
+
+
+def _in_groups(texts: pa.Array) -> Iterator[list[str]]:
+    for start, end in text_groups(pc.binary_length(texts).to_pylist()):
+        yield texts.slice(start, end - start).to_pylist()
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
     """For each text with words: digest of its multiset, and a key for each band."""
     rows = []
-    given = texts.to_pylist()
-    for start, end in text_groups(given):
-        part = given[start:end]
+    for part in _in_groups(texts):
         full = [i for i, t in enumerate(part) if t and not t.isspace()]
         own: list[dict | None] = [None] * len(part)
         if full:
@@ -180,13 +186,12 @@ def _sketch(texts: pa.Array) -> pa.Array:
 def _elements(texts: pa.Array) -> pa.Array:
     """Each text's multiset as a set: the k-th copy of a run is an element of its own."""
     rows = []
-    given = texts.to_pylist()
-    for start, end in text_groups(given):
-        owner, runs, counts = weighted_runs(given[start:end])
+    for part in _in_groups(texts):
+        owner, runs, counts = weighted_runs(part)
         which = np.repeat(np.arange(len(runs)), counts)
         copy = np.arange(len(which)) - (np.cumsum(counts) - counts)[which]
         elements = (_mix(runs[which] + copy.astype(np.uint64) * _MIX[2]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        ends = np.searchsorted(owner[which], np.arange(end - start + 1))
+        ends = np.searchsorted(owner[which], np.arange(len(part) + 1))
         rows += [elements[a:b] for a, b in zip(ends[:-1], ends[1:])]
     return pa.array(rows, pa.list_(pa.int32()))
 
@@ -224,13 +229,18 @@ def _pairs_across(sets: DataFrame, labels: DataFrame) -> DataFrame:
                  "order", F.lit(1), F.floor(F.col("n") * (1 - SIMILAR) + 1e-6).cast("int") + 1)).alias("at", "early"))
              .where("early.holders > 1")
              .select("id", "label", "n", (F.col("n") - F.col("at")).alias("left"), "early.element"))
-    early = stable(early)
-    smaller = early.where(F.col("left") >= 2 * common * F.col("n") - 1e-6)
+    # Only elements of several components can lead from one to another.
+    spread = (early.groupBy("element", "label").agg(F.count(F.lit(1)).alias("texts"))
+              .groupBy("element").agg(F.max_by("label", F.struct("texts", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
+              .where("labels > 1").select("element", "most"))
+    early = stable(early.join(spread, "element"))
+    x_larger = F.struct("x.n", "x.id") > F.struct("y.n", "y.id")
+    small_left, small_size = (F.when(x_larger, F.col(f"y.{c}")).otherwise(F.col(f"x.{c}")) for c in ("left", "n"))
     enough = common * (F.col("x.n") + F.col("y.n")) - 1e-6
-    return (early.alias("x").join(smaller.alias("y"), F.col("x.element") == F.col("y.element"))
-            .where((F.struct("x.n", "x.id") > F.struct("y.n", "y.id")) & (F.col("x.label") != F.col("y.label"))
+    return (early.alias("x").join(early.where("label <> most").alias("y"), F.col("x.element") == F.col("y.element"))
+            .where((F.col("x.label") != F.col("y.label")) & (small_left >= 2 * common * small_size - 1e-6)
                    & (F.least("x.left", "y.left") >= enough))
-            .select(F.col("x.id").alias("src"), F.col("y.id").alias("dst")).distinct())
+            .select(F.greatest("x.id", "y.id").alias("src"), F.least("x.id", "y.id").alias("dst")).distinct())
 
 
 def _labelled(ids: DataFrame, edges: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def _copy_marks(texts: pa.Array) -> pa.Array:
     given = texts.to_pylist()
     marks = np.zeros((len(given), COPY_MARKS), dtype=np.int64)
     full = np.array([i for i, t in enumerate(given) if t and not t.isspace()], dtype=np.int64)
-    for start, end in text_groups([given[i] for i in full]):
+    for start, end in text_groups(len(given[i]) for i in full):
         part = full[start:end]
         marks[part] = signatures(*weighted_runs([given[i] for i in part]), len(part), COPY_MARKS).view(np.int64)
     return pa.array(list(marks), pa.list_(pa.int64()))
