@@ -6,6 +6,7 @@ import html
 import itertools
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -83,6 +84,14 @@ PERSONAL = ("mail a.b@c.example.com, b@d.ex.org_x a@b c@@d.ef ip 10.2.30.255 1.2
             "4111111111111112 phone +1 (212) 555-0142 or +12 now. Old (646) 555-0199, too")
 
 
+def test_tagged_cards_pass_their_check_digit():
+    tagger = personal_data.fit_tagger()
+    texts = [f"My card {n} expires soon. Charge card {n}" for n in ("4111 1111 1111 1112", "5500-0000-0000-0005", "4111111111111112")]
+    added = [text[s:e] for text, own in zip(texts, personal_data.find_spans(texts, tagger)) for s, k, e, ruled in own
+             if k == 2 and not ruled]
+    assert not added
+
+
 def test_rules_match_their_patterns():
     random = np.random.default_rng(1)
     texts = [PERSONAL] + ["".join(random.choice(list("a1.@+- ()9"), 200)) for _ in range(200)]
@@ -115,6 +124,29 @@ def test_segments_are_the_maximal_ones():
     assert toxicity.segments(np.array([-1.0, 0.0])) == []
 
 
+def plain_segments(weights, offset=0):
+    """The segment of largest score, then those of the parts left and right of it."""
+    before = np.concatenate([[0], np.cumsum(weights)])
+    found = [(before[e] - before[s], s - e, -s) for s in range(len(weights)) for e in range(s + 1, len(weights) + 1)]
+    if not found or max(found)[0] <= 0:
+        return []
+    score, size, start = max(found)
+    start, end = -start, -start - size
+    return [*plain_segments(weights[:start], offset), (offset + start, offset + end, float(score)),
+            *plain_segments(weights[end:], offset + end)]
+
+
+def test_segments_equal_repeated_search_and_take_linear_time():
+    random = np.random.default_rng(9)
+    for _ in range(300):
+        weights = np.round(random.normal(size=random.integers(1, 25)), 6)
+        got = toxicity.segments(weights)
+        assert [s[:2] for s in got] == [s[:2] for s in plain_segments(weights)]
+    begun = time.monotonic()
+    assert len(toxicity.segments(np.tile([1.0, -2.0], 100_000))) == 100_000
+    assert time.monotonic() - begun < 10
+
+
 def test_toxic_passages_are_found_in_held_out_texts(spark, odd):
     random = np.random.default_rng(2)
     words = ["".join(random.choice(list("aeioulmnrst"), 5)) for _ in range(3000)]
@@ -194,6 +226,21 @@ def test_main_text_is_whole_without_article_tags():
     assert main_text.main_text("<nav>Menu</nav><h1>Short news</h1><p>Rain is due.</p>") == "Short news\nRain is due."
 
 
+def test_names_that_only_contain_a_word_of_the_surroundings_stay():
+    for opening in ('<div class="content with-sidebar">', '<article id="cookie-recipes">', '<main class="x"><p class="share-price">'):
+        assert main_text.main_text(f"<body>{opening}Rain is due in the north.") == "Rain is due in the north."
+    for name in ("cookie-notice", "siteFooter", "x ad-box", "comments_section"):
+        assert main_text.main_text(f"<body><p>Rain is due.</p><div class='{name}'>Other words</div>") == "Rain is due."
+
+
+def test_long_pages_take_linear_time():
+    begun = time.monotonic()
+    main_text.main_text("<p " * 100_000)
+    assert main_text.main_text("<p>a</p>" * 100_000).count("a") == 100_000
+    assert main_text.main_text("<p>a</p>" * 100_000 + f"<p>{'long text ' * 20}</p>").count("a") == 100_000
+    assert time.monotonic() - begun < 20
+
+
 def test_signatures_estimate_weighted_similarity():
     random = np.random.default_rng(3)
     a = {i: int(random.integers(1, 9)) for i in range(300)}
@@ -284,4 +331,8 @@ def test_mix_reaches_its_targets_and_repeats(spark, odd):
     assert sorted(got.select("doc_id", "copies").collect()) == sorted(
         mixing.with_copies(table.repartition(5)).select("doc_id", "copies").collect())
     assert mixing.mix(table).count() == got.agg(F.sum("copies")).first()[0]
+    unnamed = mixing.with_copies(spark.createDataFrame(
+        [(None if i % 2 else 7, f"a b {i}", "xyz"[i % 3]) for i in range(3000)], "doc_id long, text string, source string"))
+    for row in unnamed.groupBy("target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        assert abs(row["taken"] / row["target"] - 1) < 0.1
     assert mixing.with_copies(odd).count() == len(ODD) and mixing.mix(odd.limit(0)).count() == 0

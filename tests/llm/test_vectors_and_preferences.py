@@ -26,8 +26,11 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     assert set(got) == set(range(0, 2000, 50)) and hits >= 0.95 * 10 * len(got)
     assert got[0] == list(range(500, 510))
     assert nearest_vectors.nearest(table.limit(0), table).count() == 0
-    few = table.where("vec_id < 3")
-    assert nearest_vectors.nearest(few, few).count() == 6
+    longer = spark.createDataFrame([(6000 + i, [float(i + 1)] * 20) for i in range(3)], table.schema)
+    few = table.where("vec_id < 3").unionByName(longer)
+    assert nearest_vectors.nearest(few, few).count() == 12
+    assert {tuple(r) for r in nearest_vectors.nearest(few, few).where("query_id = 6000").select("rank", "vec_id").collect()} == {
+        (1, 6001), (2, 6002)}
 
 
 # Made-up chat turns.

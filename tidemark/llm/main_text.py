@@ -36,7 +36,7 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main me
 table tbody td tfoot th thead tr ul""".split())
 ARTICLE = frozenset({"article", "main"})
 AROUND = frozenset("nav footer aside form menu dialog".split())
-# Words in class, id or role that name what surrounds an article.
+# Names of what surrounds an article, in class, id or role.
 AROUND_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 consent cookie cookies disclaimer disqus footer form login menu modal nav navbar navigation newsletter notice notices
 popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar
@@ -44,9 +44,13 @@ widget""".split())
 # Page headers surround the article; a header inside the article holds its headline.
 HEADERS = frozenset({"header", "masthead"})
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
+# Words that such a name may be joined with, as in cookie-notice-box; cookie-recipes is the name of an article.
+JOINED = frozenset("""area bar block body bottom box button container content group header inner item items left links list
+main outer page panel right section site text title top wrap wrapper""".split())
+
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^"'<>]|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_NAME = re.compile(r"[A-Za-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
@@ -55,8 +59,13 @@ def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body") or "=" not in attributes:
         return False
-    names = {n.lower() for value in _NAMED.findall(attributes) for n in _NAME.findall(value)}
-    return bool(names & AROUND_NAMES) or (not in_article and bool(names & HEADERS))
+    furniture = AROUND_NAMES if in_article else AROUND_NAMES | HEADERS
+    for value in _NAMED.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = {word.lower() for word in _WORD.findall(name)}
+            if words & furniture and words <= furniture | JOINED:
+                return True
+    return False
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
@@ -138,7 +147,10 @@ def main_text(page: str) -> str:
         elif reading and begun:
             linked += [] if around or marked else [text]
         else:
-            short = [*short, text] if weight else []
+            if weight:
+                short.append(text)
+            else:
+                short = []
             linked, begun = [], False
     return "\n".join(kept)
 

@@ -4,8 +4,8 @@ Sources get shares of the total size by weight. A source's share may not call
 for more than ``MOST_REPEATS`` copies of it; what it cannot take is shared
 among the others by weight, until none is above its limit. A source's rate is
 its target divided by its size. Each document is taken floor(rate) times, plus
-once more with a probability equal to the rest, decided by a hash of its id,
-so that reruns agree.
+once more with a probability equal to the rest, decided by a hash of its id and
+text, so that reruns agree.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def with_copies(df: DataFrame, key: str = "doc_id", text: str = "text", source:
     Every row stays; ``copies`` says how often the mix takes it (0 to 3).
     Columns of these names are replaced. Rows with a null source form a source
     of their own; texts without words have the size 0 and follow the rate of
-    their source. Rows that share a key are decided alike.
+    their source. Rows that share a key, or have none, are decided by their texts.
     """
     spark = df.sparkSession
     sized = df.drop("size", "source_size", "target", "copies").withColumn("size", word_count(text))
@@ -77,7 +77,7 @@ def with_copies(df: DataFrame, key: str = "doc_id", text: str = "text", source:
     source_targets(totals).write.parquet(path)
     targets = spark.read.parquet(path).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.pmod(F.xxhash64(F.col(key), F.lit(SEED)), F.lit(1 << 52)) / float(1 << 52)
+    chance = F.pmod(F.xxhash64(F.col(key), F.col(text), F.lit(SEED)), F.lit(1 << 52)) / float(1 << 52)
     copies = F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")
     return (sized.join(targets, F.col(source).eqNullSafe(F.col("_source")), "left").drop("_source")
             .withColumn("copies", copies.cast("int")))

@@ -140,9 +140,9 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id",
     Both frames need ``key`` (integer) and ``vector`` (array of numbers). The
     score is the Euclidean distance in double precision; equal distances rank by
     id; a row is not its own neighbour. Vectors that are null, empty or zero, or
-    that hold null or non-finite numbers, take no part, nor do those whose length
-    differs from the longest valid vector's. Queries get fewer than k rows only
-    if there are fewer candidates. Other columns are not read.
+    that hold null or non-finite numbers, take no part. Vectors of different lengths
+    are never near; each length is searched by itself. Queries get fewer than k rows
+    only if there are fewer candidates. Other columns are not read.
     """
     spark = df.sparkSession
 
@@ -152,10 +152,16 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id",
         return rows.where(F.col("id").isNotNull() & usable & F.exists("vector", lambda x: x != 0))
 
     every, asked = valid(df), valid(queries)
-    total, size = every.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    if not total:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    every, asked = (frame.where(F.size("vector") == size) for frame in (every, asked))
+    results = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size, total in sorted(every.groupBy(F.size("vector")).count().collect()):
+        of_size = F.size("vector") == size
+        results = results.unionByName(_nearest(every.where(of_size), asked.where(of_size), size, total, k))
+    return results
+
+
+def _nearest(every: DataFrame, asked: DataFrame, size: int, total: int, k: int) -> DataFrame:
+    """``nearest`` among ``total`` valid vectors of one size, with columns id and vector."""
+    spark = every.sparkSession
     share = min(1.0, 2 * SAMPLE / total)
     sample = [r["vector"] for r in every.where(
         F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").limit(2 * SAMPLE).collect()]

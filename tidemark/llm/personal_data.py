@@ -274,6 +274,12 @@ def _tagged_spans(line: str, offset: int, labels: np.ndarray):
         t = u
 
 
+def _possible(kind: int, found: str) -> bool:
+    """Whether a tagged piece can be what it was tagged as: card numbers end in a check digit."""
+    digits = _DIGITS.sub("", found)
+    return KINDS[kind] != "card" or (12 <= len(digits) <= 19 and _luhn(digits))
+
+
 def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int, bool]]]:
     """(start, kind index, end, by rule) of all personal data in each text."""
     lines = [text.split("\n") for text in texts]
@@ -285,7 +291,7 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, in
         for line in own:
             if (tags := next(labels)) is not None:
                 spans += [(s, k, e, False) for s, k, e in _tagged_spans(line, offset, tags)
-                          if not any(s < re_ and rs < e for rs, _, re_ in ruled)]
+                          if not any(s < re_ and rs < e for rs, _, re_ in ruled) and _possible(k, text[s:e])]
             offset += len(line) + 1
         result.append(sorted(spans))
     return result

@@ -59,27 +59,25 @@ def segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (start, end exclusive, score), by start.
 
     The linear-time algorithm of Ruzzo and Tompa: each positive weight opens a
-    candidate that is merged leftwards while that raises its score. Only
-    positions of positive weight are visited one by one.
+    candidate that is merged leftwards while that raises its score. Each candidate
+    knows the last one before it that starts lower, so those between them are not
+    looked at again. Only positions of positive weight are visited one by one.
     """
     before = np.concatenate([[0.0], np.cumsum(weights, dtype=np.float64)])
-    kept: list[tuple[int, int, float, float]] = []  # start, end, total before it, total after it
+    kept: list[tuple[int, int, float, float, int]] = []  # start, end, total before it and after it, last lower one
     for i in np.flatnonzero(weights > 0).tolist():
         start, end, low, high = i, i + 1, before[i], before[i + 1]
-        waiting = []
-        while kept:
-            if kept[-1][2] >= low:
-                # No candidate between starts lower; the one that does lies further left.
-                waiting.append(kept.pop())
-                continue
-            if kept[-1][3] < high:
-                start, _, low, _ = kept.pop()
-                waiting.clear()
-                continue
-            break
-        kept.extend(reversed(waiting))
-        kept.append((start, end, low, high))
-    return [(s, e, float(high - low)) for s, e, low, high in kept]
+        lower = len(kept) - 1
+        while True:
+            while lower >= 0 and kept[lower][2] >= low:
+                lower = kept[lower][4]
+            if lower < 0 or kept[lower][3] >= high:
+                break
+            start, _, low, _, before_it = kept[lower]
+            del kept[lower:]
+            lower = before_it
+        kept.append((start, end, low, high, lower))
+    return [(s, e, float(high - low)) for s, e, low, high, _ in kept]
 
 
 def word_features(word: str) -> tuple[str, ...]:
