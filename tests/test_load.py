@@ -111,3 +111,15 @@ def test_load_writes_quarantine_matching_stage_counts(spark, small_dir):
         assert got.get((s, "time"), 0) == counts[(s, "no_time")]
         assert got.get((s, "position"), 0) == counts[(s, "no_position")]
         assert got.get((s, "duplicate"), 0) == counts[(s, "duplicates")]
+
+
+def test_interrupted_loads_never_share_dataset_ids(spark, small_dir):
+    store = _store(spark, small_dir)
+    raw = load.RawInputs.from_tables(spark, small_dir)
+    with pytest.raises(load.LoadInterrupted):
+        load.run_full_load(spark, store, raw, TS, stop_after="register")
+    load.run_full_load(spark, store, raw, "2026-02-03 00:00:00")
+    load.run_full_load(spark, store, raw, TS)
+    registered = store.registry()
+    assert registered.count() == registered.select("dataset_id").distinct().count()
+    assert registered.count() == read_registry(spark, small_dir).count() + 6

@@ -141,12 +141,16 @@ def test_loads_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
-def test_empty_columns_are_dropped_but_required_ones_kept(spark):
-    from tidemark.operators.normalize import drop_empty_columns
+def test_empty_columns_are_found_but_required_ones_are_not(spark):
+    from tidemark.operators.normalize import empty_columns
     raw = spark.createDataFrame([(r[0], r[1], r[2], None, r[4], r[5], r[6]) for r in STATION_ROWS], STATION_COLS)
-    kept, dropped = drop_empty_columns(raw, keep=("water_temp",))
-    assert dropped == ["visibility", "tide"]
-    assert "water_temp" in kept.columns and "visibility" not in kept.columns
+    assert empty_columns(raw, keep=("water_temp",)) == ["visibility", "tide"]
+
+
+def test_loads_keep_first_rows_by_hashing(spark):
+    raw = spark.createDataFrame(DRIFT_ROWS, DRIFT_COLS)
+    plan = load_drifting(raw, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_empty_batch_writes_nothing(spark):

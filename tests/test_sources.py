@@ -1,5 +1,6 @@
 """CSV sources and the committed store."""
 
+import gzip
 import os
 import tempfile
 
@@ -59,3 +60,29 @@ def test_csv_export_round_trip(spark):
     write_csv_text(df.coalesce(1), folder, encoding="ISO-8859-1")
     back = read_csv_text(spark, folder, encoding="ISO-8859-1", order_column=None)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_csv_columns_go_by_name_across_files(spark):
+    # Made-up readings in three files of one provider; the last one is packed and lacks a column.
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for name, text in (("a.csv", "place,water,air\nx,1,2\ny,3,4\n"), ("b.csv", "air,place,water\n6,z,5\n"), ("d.csv", "")):
+        with open(os.path.join(folder, name), "w") as file:
+            file.write(text)
+    with gzip.open(os.path.join(folder, "c.csv.gz"), "wt") as file:
+        file.write("water,place\n7,w\n")
+    rows = read_csv_text(spark, folder).orderBy("row_no").select("place", "water", "air").collect()
+    assert [tuple(r) for r in rows] == [("x", "1", "2"), ("y", "3", "4"), ("z", "5", "6"), ("w", "7", None)]
+
+
+def test_large_csv_files_are_read_by_several_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "large.csv")
+    with open(path, "w") as file:
+        file.write("a,b\n" + "".join(f"{i},x{i}\n" for i in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        raw = read_csv_text(spark, path, order_column="pos")
+        assert raw.rdd.getNumPartitions() > 3
+        assert [r.a for r in raw.orderBy("pos").collect()] == [str(i) for i in range(50_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

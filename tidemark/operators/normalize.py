@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.geo import wrap_longitude
 from tidemark.functions.text import (
@@ -25,10 +26,9 @@ from tidemark.functions.text import (
     station_timestamp_from_stripped, strip_text, whole_from_number,
 )
 from tidemark.operators.barrier import pin
-from tidemark.operators.dedup import keep_first
 from tidemark.schema import (
     BATCH_COLUMNS, DRIFTING_CONFIDENCE, DRIFTING_FEATURE, DRIFTING_SOURCE_REFERENCE,
-    NATURAL_KEY, STATION_CONFIDENCE, STATION_FEATURE, WELL_CONFIDENCE, WELL_FEATURE,
+    STATION_CONFIDENCE, STATION_FEATURE, WELL_CONFIDENCE, WELL_FEATURE,
     WELL_SOURCE_REFERENCE,
 )
 
@@ -61,6 +61,29 @@ def _batch(ts: Column, lat: Column, lon: Column, geom: Column, source_id: Column
     ]
 
 
+def file_order(df: DataFrame) -> Column:
+    """Position of a tagged row in its file; of a well cell, also its column's.
+
+    One number where rows are numbered, which aggregates can hash; rows of CSV files
+    are ordered by (file, offset, position) instead.
+    """
+    column = F.col(SUBORDER) if SUBORDER in df.columns else F.lit(0)
+    if isinstance(df.schema[REF].dataType, StructType):
+        return F.struct(F.col(REF), column)
+    return F.shiftleft(F.col(REF).cast("long"), 16) + column
+
+
+def first_signals(ready: DataFrame) -> DataFrame:
+    """One signal per natural key of tagged rows: the first in file order, even without a reading.
+
+    All columns but the reading follow from the natural key within one load, so only
+    the reading has to be chosen.
+    """
+    same = [c for c in BATCH_COLUMNS if c != "normalized_value"]
+    return ready.groupBy(*same).agg(F.min_by("normalized_value", file_order(ready)).alias("normalized_value")).select(
+        *BATCH_COLUMNS)
+
+
 # --- Drifting buoys -------------------------------------------------------
 
 def tag_drifting(raw: DataFrame, dataset_id: int | None,
@@ -105,7 +128,7 @@ def load_drifting(raw: DataFrame, dataset_id: int | None,
                   order_col: str = "row_no") -> DataFrame:
     """Signal rows of a drifting-buoy file; first row in file order per natural key."""
     ready = tag_drifting(raw, dataset_id, source_reference, order_col).where(F.col(REASON).isNull())
-    return keep_first(ready.select(REF, *BATCH_COLUMNS), NATURAL_KEY, [REF]).select(*BATCH_COLUMNS)
+    return first_signals(ready)
 
 
 # --- Fixed stations -------------------------------------------------------
@@ -145,7 +168,7 @@ def load_station(raw: DataFrame, stations: DataFrame, dataset_id: int | None,
                  order_col: str = "line_no") -> DataFrame:
     """Signal rows of station lines; smallest line number per natural key."""
     ready = tag_station(raw, stations, dataset_id, order_col).where(F.col(REASON).isNull())
-    return keep_first(ready.select(REF, *BATCH_COLUMNS), NATURAL_KEY, [REF]).select(*BATCH_COLUMNS)
+    return first_signals(ready)
 
 
 # --- Wide seasonal well survey --------------------------------------------
@@ -216,8 +239,7 @@ def load_wells(raw: DataFrame, dataset_id: int | None,
                order_col: str = "row_no") -> DataFrame:
     """Signal rows of the well survey; smallest row number per natural key."""
     ready = tag_wells(raw, dataset_id, source_reference, order_col).where(F.col(REASON).isNull())
-    return keep_first(ready.select(REF, SUBORDER, *BATCH_COLUMNS), NATURAL_KEY,
-                      [REF, SUBORDER]).select(*BATCH_COLUMNS)
+    return first_signals(ready)
 
 
 # --- Column and batch housekeeping -----------------------------------------
@@ -236,9 +258,3 @@ def empty_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> list[str]:
     filled = df.agg(*[F.count_if(~is_missing_text(F.col(c)) if c in text else F.col(c).isNotNull()).alias(c)
                       for c in cols]).first()
     return [c for c in cols if filled[c] == 0]
-
-
-def drop_empty_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
-    """``df`` without its entirely empty columns, and the names that were dropped."""
-    dropped = empty_columns(df, keep)
-    return df.drop(*dropped), dropped

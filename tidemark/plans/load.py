@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +32,15 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.clock import wall_time_bounds
 from tidemark.functions.text import is_missing_text
-from tidemark.operators.dedup import duplicate_refs, keep_first
+from tidemark.operators.dedup import duplicate_refs
 from tidemark.operators.ids import assign_ids, max_signal_id, stable
 from tidemark.operators.integrity import signal_violations
 from tidemark.operators.normalize import (
-    REASON, REF, SEASON, SUBORDER, empty_columns, load_drifting, load_station, load_wells,
+    REASON, REF, SEASON, SUBORDER, empty_columns, file_order, first_signals, load_drifting, load_station, load_wells,
     seasonal_columns, tag_drifting, tag_station, tag_wells, unpivot_wells,
 )
 from tidemark.operators.registry import DEFAULT_SOURCES, register_datasets
-from tidemark.schema import BATCH_COLUMNS, NATURAL_KEY, REGISTRY_COLUMNS, SIGNAL_COLUMNS
+from tidemark.schema import BATCH_COLUMNS, NATURAL_KEY, REGISTRY_COLUMNS, REGISTRY_SCHEMA, SIGNAL_COLUMNS
 from tidemark.session import new_work_dir
 from tidemark.sources.csv import read_csv_text
 from tidemark.sources.store import SignalStore
@@ -179,8 +179,9 @@ def append_new_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = read_registry(spark, tables_dir)
     batch = load_drifting(read_raw(spark, tables_dir, "buoy_tracks"), None).withColumn(
         "dataset_id", next_dataset_id(registry).cast("int")).select(*BATCH_COLUMNS)
-    rows, _ = append_new_signals(spark, batch, read_signals(spark, tables_dir), DEFAULT_LOAD_TS)
-    return rows
+    store = open_store(spark, tables_dir)
+    rows, _ = append_new_signals(spark, batch, store.signals(), DEFAULT_LOAD_TS)
+    return committed(store, "signals", rows)
 
 
 def assign_signal_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +232,8 @@ class RawInputs:
         return cls(read_csv_text(spark, buoy_path),
                    read_csv_text(spark, station_path, order_column="line_no"),
                    stations,
-                   read_csv_text(spark, well_path, encoding="ISO-8859-1"))
+                   # Surveyors' remarks may run over several lines.
+                   read_csv_text(spark, well_path, encoding="ISO-8859-1", line_breaks=True))
 
 
 def tagged_sources(raw: RawInputs, ids: tuple[int, int, int]) -> dict[str, DataFrame]:
@@ -282,7 +284,7 @@ def batch_of(tagged: DataFrame) -> DataFrame:
     share a key and one shuffle de-duplicates all of them.
     """
     ready = tagged.where(F.col(REASON).isNull()).select(REF, SUBORDER, *BATCH_COLUMNS)
-    return keep_first(ready, NATURAL_KEY, [REF, SUBORDER]).select(*BATCH_COLUMNS)
+    return first_signals(ready)
 
 
 FEATURE_SOURCE = {"drifting_buoy_reading": "drifting", "meteorological_buoy_reading": "station",
@@ -335,10 +337,8 @@ def quarantine_of(tagged: DataFrame) -> DataFrame:
     """
     out_cols = [F.col("source"), F.col(REF).alias("row_ref"), F.col(SEASON).alias("seasonal_column")]
     failed = tagged.where(F.col(REASON).isNotNull()).select(*out_cols, F.col(REASON).alias("reason"))
-    ready = tagged.where(F.col(REASON).isNull())
-    ref = ["source", REF, SEASON]
-    kept = keep_first(ready.select(*ref, SUBORDER, *NATURAL_KEY), NATURAL_KEY, [REF, SUBORDER])
-    dups = duplicate_refs(ready.select(*NATURAL_KEY, *ref), kept, NATURAL_KEY, ref)
+    ready = tagged.where(F.col(REASON).isNull()).withColumn("_at", file_order(tagged))
+    dups = duplicate_refs(ready, NATURAL_KEY, "_at", ["source", REF, SEASON])
     return failed.unionByName(dups.select(*out_cols, F.lit("duplicate").alias("reason")))
 
 
@@ -348,7 +348,7 @@ def quarantine(raw: RawInputs, ids: tuple[int, int, int] = (None, None, None)) -
 
 
 def quarantine_rejected_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine(RawInputs.from_tables(spark, tables_dir))
+    return committed(open_store(spark, tables_dir), "quarantine", quarantine(RawInputs.from_tables(spark, tables_dir)))
 
 
 def load_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,6 +356,13 @@ def load_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_counts(spark, raw, (None, None, None), read_signals(spark, tables_dir))
 
 
+def committed(store: SignalStore, table: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to a table of the store and read them back from there."""
+    run = run_id_for(DEFAULT_LOAD_TS)
+    store.commit(table, rows, run)
+    return store.read_commit(table, run)
+
+
 def load_into_store(store: SignalStore, rows: DataFrame, commit_id: str, table: str = "signals") -> int:
     """Append ``rows`` as one commit and return how many were written.
 
@@ -409,6 +416,12 @@ class BatchInvalid(RuntimeError):
     """The normalised batch breaks a signal constraint; only its violations were written."""
 
 
+def known_registrations(store: SignalStore) -> DataFrame:
+    """The registry with the registrations that other, unfinished loads have planned."""
+    planned = store.read_appends("planned_registry", REGISTRY_SCHEMA)
+    return store.registry() if planned is None else store.registry().unionByName(planned.select(*REGISTRY_COLUMNS))
+
+
 def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_ts: str,
                   descriptors=DEFAULT_SOURCES, stop_after: str | None = None) -> DataFrame:
     """Run (or resume) one full load; returns the signals committed by this run.
@@ -420,7 +433,7 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
 
     # 1. Registrations, planned here and reused on restart. The registry gets them with the signals.
     if not store.is_committed("planned_registry", run):
-        new_rows, rejected = register_datasets(spark, store.registry(), load_ts, descriptors)
+        new_rows, rejected = register_datasets(spark, known_registrations(store), load_ts, descriptors)
         if rejected:
             raise ValueError(f"rejected source descriptors: {rejected}")
         store.commit("planned_registry", new_rows, run)
@@ -431,9 +444,11 @@ def run_full_load(spark: SparkSession, store: SignalStore, raw: RawInputs, load_
 
     # 2-3. Batch and append, skipped when already committed.
     if not store.is_committed("empty_columns", run):
-        dropped = empty_columns(raw.station_readings, keep=STATION_REQUIRED)
+        found = empty_columns(raw.station_readings, keep=STATION_REQUIRED)
         store.commit("empty_columns", spark.createDataFrame(
-            [("station_readings", c) for c in dropped], "table_name string, column_name string"), run)
+            [("station_readings", c) for c in found], "table_name string, column_name string"), run)
+    dropped = [r["column_name"] for r in store.read_commit("empty_columns", run).collect()]
+    raw = replace(raw, station_readings=raw.station_readings.drop(*dropped))
     if not store.is_committed("signals", run):
         stored = store.signals()
         tagged = stable(tagged_union(raw, ids))
@@ -500,8 +515,13 @@ def load_all_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_datasets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _ = register_datasets(spark, read_registry(spark, tables_dir), DEFAULT_LOAD_TS)
-    return rows
+    """The registrations that a run appended; rejected descriptors are in a table beside the registry."""
+    store = open_store(spark, tables_dir)
+    rows, rejected = register_datasets(spark, store.registry(), DEFAULT_LOAD_TS)
+    store.commit("rejected_descriptors", spark.createDataFrame(
+        [(d.source, "; ".join(problems)) for d, problems in rejected], "source string, problems string"),
+        run_id_for(DEFAULT_LOAD_TS))
+    return committed(store, "registry", rows)
 
 
 def load_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
