@@ -17,6 +17,7 @@ CASES = [
     (signal_reports.feature_outliers_job, signal_reports.FEATURE_OUTLIERS_SQL),
     (signal_reports.high_confidence_signals_job, signal_reports.HIGH_CONFIDENCE_SIGNALS_SQL),
     (signal_reports.feature_overview_job, signal_reports.FEATURE_OVERVIEW_SQL),
+    (signal_reports.signal_totals_by_level_job, signal_reports.SIGNAL_TOTALS_BY_LEVEL_SQL),
     (signal_reports.latest_reading_per_location_job, signal_reports.LATEST_READING_PER_LOCATION_SQL),
     (registry_reports.registry_overview_job, registry_reports.REGISTRY_OVERVIEW_SQL),
     (registry_reports.trust_level_summary_job, registry_reports.TRUST_LEVEL_SUMMARY_SQL),

@@ -156,8 +156,8 @@ def _half_way_m(lat1, lon1, lat2, lon2) -> np.ndarray:
     return b * big * (s - turn)
 
 
-def geodesic_m(lat0: float, lon0: float, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """Metres from one point to many, nearly antipodal ones included.
+def geodesic_m(lat0, lon0, lat, lon) -> np.ndarray:
+    """Metres between points given as arrays or numbers, nearly antipodal ones included.
 
     Every path to the far side of the Earth crosses the belt 90 degrees away
     from the start. For a crossing point, both halves are short enough for the
@@ -165,18 +165,18 @@ def geodesic_m(lat0: float, lon0: float, lat: np.ndarray, lon: np.ndarray) -> np
     smooth function of the bearing with at most two dips, found by a
     golden-section search in each of 16 sectors at once.
     """
-    lat, lon = np.asarray(lat, dtype=float), np.asarray(lon, dtype=float)
-    p0, p = math.radians(lat0), np.radians(lat)
-    cosine = math.sin(p0) * np.sin(p) + math.cos(p0) * np.cos(p) * np.cos(np.radians(lon - lon0))
+    lat0, lon0, lat, lon = (np.asarray(x, dtype=float) for x in np.broadcast_arrays(lat0, lon0, lat, lon))
+    p0, p = np.radians(lat0), np.radians(lat)
+    cosine = np.sin(p0) * np.sin(p) + np.cos(p0) * np.cos(p) * np.cos(np.radians(lon - lon0))
     result = _half_way_m(lat0, lon0, lat, lon)
     far = np.flatnonzero(cosine < math.cos(CONVERGED_M / WGS84_A))
     if not len(far):
         return result
-    q_lat, q_lon = lat[far, None], lon[far, None]
+    q_lat, q_lon, lat0, lon0, p0 = (x[far, None] for x in (lat, lon, lat0, lon0, p0))
 
     def through(bearing):
-        m_lat = np.degrees(np.arcsin(np.clip(math.cos(p0) * np.cos(bearing), -1.0, 1.0)))
-        m_lon = lon0 + np.degrees(np.arctan2(np.sin(bearing), -math.sin(p0) * np.cos(bearing)))
+        m_lat = np.degrees(np.arcsin(np.clip(np.cos(p0) * np.cos(bearing), -1.0, 1.0)))
+        m_lon = lon0 + np.degrees(np.arctan2(np.sin(bearing), -np.sin(p0) * np.cos(bearing)))
         return _half_way_m(lat0, lon0, m_lat, m_lon) + _half_way_m(m_lat, m_lon, q_lat, q_lon)
 
     golden = (math.sqrt(5) - 1) / 2

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import point_wkt, round3
+from tidemark.operators.ids import stable
 from tidemark.sources.tables import read_signals
 
 
@@ -286,6 +287,66 @@ def export_signals_wkt(signals: DataFrame) -> DataFrame:
 
 # --- Jobs over a folder of tables ------------------------------------------
 
+# --- Totals at every level ---------------------------------------------------
+
+LEVELS = {"month": ("feature_type", "dataset_id", "month"), "registration": ("feature_type", "dataset_id"),
+          "feature": ("feature_type",), "all": ()}
+
+
+def signal_totals_by_level(signals: DataFrame) -> DataFrame:
+    """Totals per feature, registration and month, with subtotals and a grand total.
+
+    ``level`` says what a row sums up; columns that it does not group by are null. The
+    signals are reduced once to one row per source, feature, registration and month.
+    Totals of the upper levels add up those of the months. Sources do not add up, as one
+    can occur in several groups: each source names the few groups it occurs in, and
+    those are counted.
+    """
+    groups = LEVELS["month"]
+    month = F.trunc(F.col("timestamp").cast("date"), "month")
+    sources = stable(signals.groupBy("source_id", "feature_type", "dataset_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("signals"), F.count_if(F.col("normalized_value").isNull()).alias("missing"),
+        F.min("timestamp").alias("first_signal"), F.max("timestamp").alias("last_signal")))
+    months = stable(sources.groupBy(*groups).agg(
+        F.sum("signals").alias("signals"), F.sum("missing").alias("missing"), F.count("source_id").alias("sources"),
+        F.min("first_signal").alias("first_signal"), F.max("last_signal").alias("last_signal")))
+    held = sources.where(F.col("source_id").isNotNull()).groupBy("source_id").agg(
+        F.collect_set(F.struct("feature_type", "dataset_id")).alias("held"))
+    nothing = {"feature_type": F.lit(None).cast("string"), "dataset_id": F.lit(None).cast("int")}
+
+    def places(level: str):
+        named = F.transform("held", lambda h: F.struct(F.lit(level).alias("level"), *[
+            (h[c] if c in LEVELS[level] else empty).alias(c) for c, empty in nothing.items()]))
+        return F.array_distinct(named)
+
+    counted = held.select(F.inline(F.concat(*[places(level) for level in ("registration", "feature", "all")]))).groupBy(
+        "level", *nothing).agg(F.count(F.lit(1)).alias("sources"))
+    result = months.select(F.lit("month").alias("level"), *months.columns)
+    for level, columns in list(LEVELS.items())[1:]:
+        own = months.groupBy(*columns).agg(
+            F.coalesce(F.sum("signals"), F.lit(0)).alias("signals"), F.coalesce(F.sum("missing"), F.lit(0)).alias("missing"),
+            F.min("first_signal").alias("first_signal"), F.max("last_signal").alias("last_signal"))
+        here = counted.where(F.col("level") == level).select(*[F.col(c).alias(f"_{c}") for c in columns], "sources")
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns] or F.lit(True)
+        own = own.join(here, same, "left").na.fill(0, ["sources"]).withColumn("level", F.lit(level))
+        result = result.unionByName(own.drop(*[f"_{c}" for c in columns]), allowMissingColumns=True)
+    return result.select("level", *groups, "signals", "missing", "sources", "first_signal", "last_signal")
+
+
+SIGNAL_TOTALS_BY_LEVEL_SQL = """
+SELECT CASE grouping_id(feature_type, dataset_id, month) WHEN 0 THEN 'month' WHEN 1 THEN 'registration'
+            WHEN 3 THEN 'feature' ELSE 'all' END AS level,
+       feature_type, dataset_id, month, count(*) AS signals, count(*) - count(normalized_value) AS missing,
+       count(DISTINCT source_id) AS sources, min("timestamp") AS first_signal, max("timestamp") AS last_signal
+FROM (SELECT *, CAST(date_trunc('month', "timestamp") AS DATE) AS month FROM marine_signals)
+GROUP BY GROUPING SETS ((feature_type, dataset_id, month), (feature_type, dataset_id), (feature_type), ())
+"""
+
+
+def signal_totals_by_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signal_totals_by_level(read_signals(spark, tables_dir))
+
+
 def density_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return density_grid(read_signals(spark, tables_dir))
 

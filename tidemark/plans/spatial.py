@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.geo import CONVERGED_M, WGS84_A, geodesic_m, radius_box, with_geodesic_distance
 from tidemark.functions.numeric import round3, whole_km
+from tidemark.operators.nearest import nearest_points
 from tidemark.operators.spatial_join import distance_join
 from tidemark.plans.signal_reports import month_start
 from tidemark.schema import SIGNAL_COLUMNS
@@ -137,6 +138,15 @@ def signals_near_stations(stations: DataFrame, signals: DataFrame,
 
 # --- Jobs over a folder of tables ------------------------------------------
 
+def nearest_stations(signals: DataFrame, stations: DataFrame, k: int = 3) -> DataFrame:
+    """The k nearest stations of every distinct signal location, however far away."""
+    return nearest_points(signals, stations, "station_code", k)
+
+
+def nearest_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest_stations(read_signals(spark, tables_dir), read_table(spark, tables_dir, "stations"))
+
+
 def proximity_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proximity_search(read_signals(spark, tables_dir))
 
