@@ -21,10 +21,17 @@ START = dt.datetime(2024, 2, 27)
 
 def expected_nearest(places, points, k):
     """{place: [(distance, code)]}, nearest first."""
-    found = {}
-    for lat, lon in places:
-        metres = geodesic_m(lat, lon, np.array([p[1] for p in points]), np.array([p[2] for p in points]))
-        found[lat, lon] = sorted(zip(metres.tolist(), [p[0] for p in points]))[:k]
+    def directions(rows):
+        lat, lon = np.radians(np.array(rows, dtype=float)).T
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+    places, found = list(places), {}
+    towards = directions([p[1:] for p in points])
+    for (lat, lon), own in zip(places, directions(places)):
+        # Ten more than asked for, by their angle on a sphere, are measured exactly.
+        near = [points[i] for i in np.argsort(-(towards @ own), kind="stable")[:k + 10]]
+        metres = geodesic_m(lat, lon, np.array([p[1] for p in near]), np.array([p[2] for p in near]))
+        found[lat, lon] = sorted(zip(metres.tolist(), [p[0] for p in near]))[:k]
     return found
 
 
