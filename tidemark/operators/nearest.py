@@ -10,16 +10,20 @@ last few candidates of each place are then compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidemark.functions.geo import geodesic_m, wrap_longitude
+from tidemark.functions.geo import CONVERGED_M, WGS84_A, geodesic_m, with_geodesic_distance, wrap_longitude
 from tidemark.operators.ids import stable
 
 CELLS = (30.0, 6.0, 1.2)  # degrees; each divides the one before
 # Distances on the ellipsoid differ from those on a sphere by less than this share.
 FLATTENING_MARGIN = 0.007
+PAIR = ("latitude", "longitude", "_lat", "_lon")  # a place and a point
 
 
 def located(df: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
@@ -48,8 +52,18 @@ def _prune(candidates: DataFrame, size: float, k: int) -> DataFrame:
     return near.where(may).select(*candidates.columns)
 
 
-def _metres(lat1: pa.Array, lon1: pa.Array, lat2: pa.Array, lon2: pa.Array) -> pa.Array:
-    return pa.array(geodesic_m(*(c.to_numpy(zero_copy_only=False) for c in (lat1, lon1, lat2, lon2))), pa.float64())
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        metres = geodesic_m(*(batch[c].to_numpy() for c in PAIR))
+        yield batch.append_column("distance_m", pa.array(metres, pa.float64()))
+
+
+def _with_metres(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with distance_m. Nearly antipodal pairs, for which the plain formula fails, are rare."""
+    arc = _arc(*map(F.col, PAIR)) * WGS84_A
+    far = pairs.where(arc > CONVERGED_M)
+    schema = StructType([*far.schema.fields, StructField("distance_m", DoubleType())])
+    return with_geodesic_distance(pairs.where(arc <= CONVERGED_M), *PAIR).unionByName(far.mapInArrow(_measure, schema))
 
 
 def nearest_points(places: DataFrame, points: DataFrame, code: str, k: int) -> DataFrame:
@@ -81,8 +95,7 @@ def nearest_points(places: DataFrame, points: DataFrame, code: str, k: int) -> D
         else:
             kept = kept.join(cells, ["_y", "_x"], "left_semi")
         kept = _prune(kept, size, k)
-    metres = F.arrow_udf(_metres, "double").asNondeterministic()  # evaluated once, not copied into the ranking
-    measured = spots.join(kept, ["_y", "_x"]).withColumn("distance_m", metres("latitude", "longitude", "_lat", "_lon"))
+    measured = _with_metres(spots.join(kept, ["_y", "_x"]).drop("_y", "_x"))
     rank = F.row_number().over(Window.partitionBy("latitude", "longitude").orderBy("distance_m", code))
     return measured.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "latitude", "longitude", "rank", code, "distance_m")

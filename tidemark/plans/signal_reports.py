@@ -321,16 +321,17 @@ def signal_totals_by_level(signals: DataFrame) -> DataFrame:
 
     counted = held.select(F.inline(F.concat(*[places(level) for level in ("registration", "feature", "all")]))).groupBy(
         "level", *nothing).agg(F.count(F.lit(1)).alias("sources"))
-    result = months.select(F.lit("month").alias("level"), *months.columns)
-    for level, columns in list(LEVELS.items())[1:]:
-        own = months.groupBy(*columns).agg(
+    upper = counted.withColumns({"signals": F.lit(0), "missing": F.lit(0)})
+    for level in ("registration", "feature", "all"):
+        own = months.groupBy(*LEVELS[level]).agg(
             F.coalesce(F.sum("signals"), F.lit(0)).alias("signals"), F.coalesce(F.sum("missing"), F.lit(0)).alias("missing"),
             F.min("first_signal").alias("first_signal"), F.max("last_signal").alias("last_signal"))
-        here = counted.where(F.col("level") == level).select(*[F.col(c).alias(f"_{c}") for c in columns], "sources")
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns] or F.lit(True)
-        own = own.join(here, same, "left").na.fill(0, ["sources"]).withColumn("level", F.lit(level))
-        result = result.unionByName(own.drop(*[f"_{c}" for c in columns]), allowMissingColumns=True)
-    return result.select("level", *groups, "signals", "missing", "sources", "first_signal", "last_signal")
+        upper = upper.unionByName(own.withColumns({"level": F.lit(level), "sources": F.lit(0)}), allowMissingColumns=True)
+    upper = upper.groupBy("level", *nothing).agg(
+        *[F.sum(c).alias(c) for c in ("signals", "missing", "sources")],
+        F.min("first_signal").alias("first_signal"), F.max("last_signal").alias("last_signal"))
+    return months.withColumn("level", F.lit("month")).unionByName(upper, allowMissingColumns=True).select(
+        "level", *groups, "signals", "missing", "sources", "first_signal", "last_signal")
 
 
 SIGNAL_TOTALS_BY_LEVEL_SQL = """
