@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import arrow_function
 from tidemark.operators.ids import stable
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
 LEAST_DOCUMENTS = 10  # of a language, for a term to be kept
@@ -193,12 +194,17 @@ def source_divergence(df: DataFrame, lang: str = "lang", source: str = "source",
                      "source", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"))
                  .join(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left")
                  .na.fill(0, ["terms"]))
-    languages = stable(languages)
+    # Written out, the languages have a known size: Spark broadcasts them if they are small enough.
+    path = new_work_dir(df.sparkSession, "languages")
+    languages.write.parquet(path)
+    languages = df.sparkSession.read.parquet(path)
     blocks = F.ceil(F.col("terms") * F.size("sources") / F.lit(CELLS))
     held = (kept.join(languages, "lang")
             .groupBy("lang", F.pmod(F.xxhash64("term"), blocks).alias("block"))
-            .agg(F.collect_list(F.struct("term", "counts")).alias("held")))
-    compared = stable(languages.join(held, "lang", "left").select("lang", arrow_function(
+            .agg(F.any_value("sources").alias("sources"), F.any_value("terms").alias("terms"),
+                 F.collect_list(F.struct("term", "counts")).alias("held")))
+    blocks_and_bare = held.drop("block").unionByName(languages.where("terms = 0"), allowMissingColumns=True)
+    compared = stable(blocks_and_bare.select("lang", arrow_function(
         _compare, "struct<pairs:array<struct<a:string,b:string,value:long>>,"
                   "telling:array<struct<source:string,term:binary,value:long>>>")(
         F.struct("sources", "terms", "held")).alias("found")))
