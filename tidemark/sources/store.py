@@ -60,13 +60,16 @@ class SignalStore:
     def is_committed(self, table: str, commit_id: str) -> bool:
         return path_exists(self.spark, self.commit_dir(table, commit_id))
 
+    def commit_ids(self, table: str) -> list[str]:
+        """Ids of the committed appends of a table, in text order."""
+        fs, p = hadoop_path(self.spark, self.table_dir(table))
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(name.removeprefix("commit=") for name in names if name.startswith("commit="))
+
     def read_appends(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """Every committed append of a table, or None when there is none."""
         path = self.table_dir(table)
-        if not path_exists(self.spark, path):
-            return None
-        fs, p = hadoop_path(self.spark, path)
-        if not any(s.getPath().getName().startswith("commit=") for s in fs.listStatus(p)):
+        if not self.commit_ids(table):
             return None
         reader = self.spark.read.option("basePath", path)
         if schema is not None:
