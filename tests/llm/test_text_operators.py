@@ -69,6 +69,20 @@ def test_token_files_keep_order_and_ids(spark, odd, folder, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_coder_round_trips_over_groups_of_blocks(monkeypatch):
+    monkeypatch.setattr(token_files, "_SIDE_BY_SIDE", 2)
+    ids = np.random.default_rng(3).zipf(1.2, 5 * token_files.BLOCK + 1) % 3000
+    coded = token_files.encode_ids(ids)
+    assert (token_files.decode_ids(coded) == ids).all()
+    assert len(coded) < 2 * len(ids)
+
+
+def test_coder_learns_within_a_block():
+    # What follows the last two ids is always the same here, but each id is as frequent as any other.
+    ids = np.tile(np.random.default_rng(4).permutation(300), 12)
+    assert len(token_files.encode_ids(ids)) < len(ids) / 3
+
+
 def test_range_coder_round_trips_and_notices_damage():
     random = np.random.default_rng(0)
     for ids in ([], [0], [7] * 5000, [2 ** 30, 1, 2] * 2000, random.integers(0, 50_000, 5000), random.zipf(1.3, 5000) % 999):

@@ -5,13 +5,11 @@ their id, with their sizes, and their ids as one coded string. Parquet brings
 the file to any store that Spark writes to, and a lost task leaves no traces.
 
 A segment is cut into blocks of ``BLOCK`` ids. Every block starts with fresh
-models and ends with a checksum, so that damage stays local and all blocks of a
-segment are coded side by side, one id of each at a time, in numpy. For each id
-the coder looks up what followed the last two ids before (order 2) and the last
-one (order 1). It codes which of the two predictions is right, with
-probabilities that adapt to how often each was right in this block, depending on
-which predictions exist and whether they agree. If neither is right, the id
-itself is coded by the frequencies of the segment (order 0).
+models and has its own checksum, so that damage stays local and many blocks are
+coded side by side, one id of each at a time, in numpy. Three predictions of the
+next id are added up by weight: its frequency (order 0), what followed the last id
+before (order 1), and what followed the last two (order 2). The coder narrows its
+interval to the id's share of that sum. Frequencies and weights adapt in each block.
 """
 
 from __future__ import annotations
@@ -35,125 +33,241 @@ from tidemark.sources.tables import read_table
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
-BLOCK = 1024
+BLOCK = 4096
 SEGMENT = 1 << 20  # ids; a segment ends with the document that reaches this number
-_SLOTS = 1024  # contexts remembered per block
-_TOTAL = 1 << 18  # frequencies of a segment add up to this
+_WINDOW_BITS = 56  # the coder's interval lies in so many bits; full bytes leave at the top
+_KEEP = 1 << (_WINDOW_BITS - 8)
+_WINDOW = (1 << _WINDOW_BITS) - 1
+_SHARES = 1 << 17  # frequencies of a segment add up to this
+_RENEW = 128  # steps after which a block's own frequencies are brought up to date
+_RECENT = 1024  # weight of an id of the block among the frequencies
+_MOST = _SHARES + 2 * _RENEW * _RECENT  # frequencies of a block add up to less
+_WEIGHTS = 1 << 12  # weights of the three orders add up to this
+_SIDE_BY_SIDE = 256  # blocks coded at once
+_SLOTS = 4096  # contexts remembered per block and order
+_SURE = 4  # a prediction's record: 0 if there is none, then 1 to 4 by how often it was right
 _HEAD = struct.Struct("<4sII")
-_MAGIC = b"TMT1"
-_DIGIT = np.uint64(24)
-_LOW = np.uint64((1 << 24) - 1)
-_WINDOW = np.uint64((1 << 48) - 1)
+_MAGIC = b"TMT2"
 
-# Starting counts of (neither, order 1 right, order 2 right) by what is predicted:
-# nothing, order 1 only, two different ids, the same id twice.
-_START = np.array([[1, 0, 0], [8, 2, 0], [8, 1, 3], [6, 0, 6]], dtype=np.uint64)
 
+def _starting_counts() -> np.ndarray:
+    """Made-up experience of how often (neither, order 1, order 2) is right, by both records and agreement."""
+    counts = np.zeros((_SURE + 1, _SURE + 1, 2, 3), dtype=np.int64)
+    counts[..., 0] = 8
+    for record in range(1, _SURE + 1):
+        counts[record, :, 0, 1] = 2 * record
+        counts[:, record, :, 2] = 4 * record
+    return counts.reshape(-1, 3)
 
-class _Models:
-    """Predictions and their success, for blocks side by side."""
 
-    def __init__(self, blocks: int):
+_START = _starting_counts()
+
+
+class _Mixer:
+    """The mixed predictions for blocks side by side; ids are positions in the segment's table.
+
+    Order 0 gives every id the frequency it has in the segment, plus that of the block's
+    last ids. Orders 1 and 2 name the id that followed the last one, or the last two, before.
+    Their weights follow how often each was right in this block.
+    """
+
+    def __init__(self, blocks: int, shares: np.ndarray):
         self.lanes = np.arange(blocks)
-        self.first = np.zeros((blocks * _SLOTS), dtype=np.int32)
-        self.second = np.zeros((blocks * _SLOTS), dtype=np.int32)
-        self.counts = np.tile(_START, (blocks, 1, 1)).reshape(blocks * 4, 3)
+        self.shares = shares.astype(np.int32)
+        self.own = np.zeros((blocks, len(shares)), dtype=np.int32)
+        self.offset = (self.lanes * _MOST).astype(np.int32)[:, None]
+        self.below = np.empty((blocks, len(shares) + 1), dtype=np.int32)
+        self.table = self.below.reshape(-1)
+        self.row_start = self.lanes * self.below.shape[1]
+        self.followers = np.zeros((2, blocks * _SLOTS), dtype=np.int32)
+        self.right = np.tile(_START, (blocks, 1))
         self.last = np.zeros(blocks, dtype=np.int64)
         self.before = np.zeros(blocks, dtype=np.int64)
-
-    def predict(self, k: int):
-        """For the first k blocks: both predictions (0: none) and the success counts."""
-        base = self.lanes[:k] * _SLOTS
-        self.at1 = base + (self.last[:k] * 0x9E3B >> 4) % _SLOTS
-        self.at2 = base + ((self.last[:k] * 0x9E3B + self.before[:k] * 0x5F35) >> 4) % _SLOTS
-        one, two = self.first[self.at1], self.second[self.at2]
-        case = np.where(two == 0, (one != 0).astype(np.int64), 2 + (one == two))
-        two = np.where((two != 0) & (one == 0), 0, two)
-        case = np.where(one == 0, 0, case)
-        self.row = self.lanes[:k] * 4 + case
-        return one, two, self.counts[self.row]
-
-    def learn(self, ids: np.ndarray, right: np.ndarray, total: np.ndarray) -> None:
+        self.news: list[np.ndarray] = []
+        self._renew()
+
+    def _renew(self) -> None:
+        self.own >>= 1
+        for ids in self.news:
+            self.own[self.lanes[:len(ids)], ids] += _RECENT
+        self.news = []
+        self.below[:, 0] = 0
+        np.cumsum(self.own + self.shares, axis=1, out=self.below[:, 1:])
+        self.all = self.below[:, -1].astype(np.int64)
+        self.below += self.offset  # so that the tables of all blocks are one ascending table
+
+    def predict(self, k: int) -> None:
+        """Predictions of orders 1 and 2 and the weights of all orders, for the first k blocks."""
+        last, before = self.last[:k] * 0x9E3B, self.before[:k] * 0x5F35
+        self.at = [self.lanes[:k] * _SLOTS + (context >> 4 & _SLOTS - 1) for context in (last, last + before)]
+        self.known = [followers.take(at) for followers, at in zip(self.followers, self.at)]
+        (one, sure), (two, surer) = [(known >> 3, known & 7) for known in self.known]
+        same = (one == two) & (one > 0)
+        self.row = self.lanes[:k] * len(_START) + (sure * (_SURE + 1) + surer) * 2 + same
+        none, first, second = self.right.take(self.row, axis=0).T
+        self.experience = none + first + second
+        first, second = (right * (_WEIGHTS - 1) // self.experience for right in (first, second))
+        self.rest = _WEIGHTS - first - second
+        # Where both orders name the same id, all their weight counts as that of order 2.
+        self.guesses = np.where(same, 0, one) - 1, two - 1
+        self.extras = np.where(same, 0, first) * self.all[:k], np.where(same, first + second, second) * self.all[:k]
+
+    def _own_part(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = self.row_start[:len(ids)] + ids
+        start = self.table.take(at)
+        return (start - self.offset[:len(ids), 0]) * self.rest, (self.table.take(at + 1) - start) * self.rest
+
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of the ids' parts of ``_WEIGHTS * all``, the three predictions added up."""
+        start, length = self._own_part(ids)
+        for guess, extra in zip(self.guesses, self.extras):
+            start += (guess < ids) * extra
+            length += (guess == ids) * extra
+        return start, length
+
+    def find(self, spot: np.ndarray) -> np.ndarray:
+        """The ids whose parts hold the spots."""
+        found = np.full(len(spot), -1)
+        (one, two), (first, second) = self.guesses, self.extras
+        swap = one > two
+        for guess, extra in ((np.where(swap, two, one), np.where(swap, second, first)),
+                             (np.where(swap, one, two), np.where(swap, first, second))):
+            start, length = self._own_part(np.maximum(guess, 0))
+            ahead = (extra > 0) & (found < 0) & (spot >= start)
+            inside = ahead & (spot < start + length + extra)
+            found[inside] = guess[inside]
+            spot = spot - np.where(ahead, extra, 0)
+        other = np.flatnonzero(found < 0)
+        wanted = (spot[other] // self.rest[other] + self.offset[other, 0]).astype(np.int32)
+        found[other] = self.table.searchsorted(wanted, side="right") - 1 - self.row_start[other]
+        return found
+
+    def learn(self, ids: np.ndarray) -> None:
         k = len(ids)
-        self.first[self.at1] = self.second[self.at2] = ids + 1
-        self.counts[self.row, right] += np.uint64(4)
-        full = self.row[total > 1000]
-        if len(full):
-            self.counts[full] = (self.counts[full] + np.uint64(1)) >> np.uint64(1)
-            self.counts[full] *= _START[full % 4] > 0
-        self.before[:k] = self.last[:k]
-        self.last[:k] = ids + 1
+        one, two = self.guesses
+        self.right[self.row, np.where(two == ids, 2, one == ids)] += 16
+        full = self.row[self.experience > 4000]
+        self.right[full] = (self.right[full] + 1) >> 1
+        for followers, at, known in zip(self.followers, self.at, self.known):
+            followers[at] = (ids + 1) << 3 | np.where(known >> 3 == ids + 1, np.minimum((known & 7) + 1, _SURE), 1)
+        self.before[:k], self.last[:k] = self.last[:k], ids + 1
+        self.news.append(ids)
+        if len(self.news) == _RENEW:
+            self._renew()
 
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids and their frequencies, at least 1 and ``_TOTAL`` together."""
+    """Distinct ids and their frequencies, at least 1 and ``_SHARES`` together."""
     names, counts = np.unique(ids, return_counts=True)
-    if len(names) > _TOTAL // 2:
+    if len(names) > _SHARES // 2:
         raise ValueError("too many distinct ids in a segment")
-    shares = 1 + counts * (_TOTAL - len(names)) // counts.sum()
-    shares[shares.argmax()] += _TOTAL - shares.sum()
+    shares = 1 + counts * (_SHARES - len(names)) // counts.sum()
+    shares[shares.argmax()] += _SHARES - shares.sum()
     return names, shares
 
 
+def _steps(n: int) -> Iterator[tuple[int, int]]:
+    """For n ids in blocks side by side: each step and how many blocks still have an id; only the last is shorter."""
+    blocks = -(-n // BLOCK)
+    tail = n - (blocks - 1) * BLOCK
+    for t in range(BLOCK if blocks > 1 else tail):
+        yield t, blocks if t < tail else blocks - 1
+
+
+def _encode_blocks(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
+    blocks = -(-len(ids) // BLOCK)
+    mixer = _Mixer(blocks, shares)
+    low = np.zeros(blocks, dtype=np.int64)
+    span = np.full(blocks, _WINDOW, dtype=np.int64)
+    out = np.zeros((blocks, 4 * BLOCK + 16), dtype=np.uint16)
+    used = np.ones(blocks, dtype=np.int64)  # byte 0 takes a carry out of the first one; it stays 0
+    lanes = np.arange(blocks)
+
+    def shift(full: np.ndarray) -> None:
+        out[full, used[full]] = low[full] >> (_WINDOW_BITS - 8)
+        used[full] += 1
+        low[full] = (low[full] & (_KEEP - 1)) << 8
+        span[full] <<= 8
+
+    for t, k in _steps(len(ids)):
+        now = ids[lanes[:k] * BLOCK + t]
+        mixer.predict(k)
+        start, length = mixer.interval(now)
+        unit = span[:k] // (mixer.all[:k] * _WEIGHTS)
+        low[:k] += unit * start
+        carry = np.flatnonzero(low[:k] > _WINDOW)
+        out[carry, used[carry] - 1] += 1
+        low[carry] &= _WINDOW
+        span[:k] = unit * length
+        small = np.flatnonzero(span[:k] < _KEEP)
+        while len(small):
+            shift(small)
+            small = small[span[small] < _KEEP]
+        mixer.learn(now)
+    for _ in range(_WINDOW_BITS // 8):
+        shift(lanes)
+    while len(over := np.argwhere(out > 255)):
+        out[over[:, 0], over[:, 1]] &= 255
+        np.add.at(out, (over[:, 0], over[:, 1] - 1), 1)
+    return [out[b, 1:used[b]].astype(np.uint8).tobytes() for b in range(blocks)]
+
+
+def _decode_blocks(coded: np.ndarray, first: np.ndarray, n: int, shares: np.ndarray) -> np.ndarray:
+    """n ids of blocks whose bytes start at ``first``."""
+    blocks = len(first)
+    mixer = _Mixer(blocks, shares)
+    value = np.zeros(blocks, dtype=np.int64)
+    span = np.full(blocks, _WINDOW, dtype=np.int64)
+    after = first.copy()
+    lanes = np.arange(blocks)
+
+    def shift(short: np.ndarray) -> None:
+        value[short] = value[short] << 8 | coded[np.minimum(after[short], len(coded) - 1)]
+        after[short] += 1
+
+    for _ in range(_WINDOW_BITS // 8):
+        shift(lanes)
+    ids = np.zeros(blocks * BLOCK, dtype=np.int64)
+    for t, k in _steps(n):
+        mixer.predict(k)
+        total = mixer.all[:k] * _WEIGHTS
+        unit = span[:k] // total
+        now = mixer.find(np.minimum(value[:k] // unit, total - 1))
+        start, length = mixer.interval(now)
+        value[:k] -= unit * start
+        span[:k] = unit * length
+        small = np.flatnonzero(span[:k] < _KEEP)
+        while len(small):
+            shift(small)
+            span[small] <<= 8
+            small = small[span[small] < _KEEP]
+        ids[lanes[:k] * BLOCK + t] = now
+        mixer.learn(now)
+    return ids[:n]
+
+
+def _groups(n: int) -> Iterator[slice]:
+    """The ids of a segment in groups of blocks that are coded at once."""
+    for start in range(0, n, BLOCK * _SIDE_BY_SIDE):
+        yield slice(start, min(start + BLOCK * _SIDE_BY_SIDE, n))
+
+
+def _checksums(ids: np.ndarray) -> np.ndarray:
+    raw = ids.astype("<i4")
+    return np.array([zlib.crc32(raw[at:at + BLOCK]) for at in range(0, len(ids), BLOCK)], dtype="<u4")
+
+
 def encode_ids(ids: np.ndarray) -> bytes:
     """Code a segment of ids (non-negative, below 2**31 - 1)."""
     ids = np.asarray(ids, dtype=np.int64)
     if not len(ids):
         return _HEAD.pack(_MAGIC, 0, 0)
     names, shares = _frequencies(ids)
-    starts = np.cumsum(shares) - shares
     index = np.searchsorted(names, ids)
-    share_of, start_of = shares[index].astype(np.uint64), starts[index].astype(np.uint64)
-    blocks = -(-len(ids) // BLOCK)
-    tail = len(ids) - (blocks - 1) * BLOCK
-    models = _Models(blocks)
-    low = np.zeros(blocks, dtype=np.uint64)
-    span = np.full(blocks, 1 << 48, dtype=np.uint64) - np.uint64(1)
-    digits = np.zeros((blocks, 2 * BLOCK + 3), dtype=np.uint32)
-    used = np.ones(blocks, dtype=np.int64)  # digit 0 takes a carry out of the first one; it stays 0
-    lanes = np.arange(blocks)
-
-    def put(k: int, start: np.ndarray, share: np.ndarray, total) -> None:
-        unit = span[:k] // total
-        sums = low[:k] + unit * start
-        carry = np.flatnonzero(sums > _WINDOW)
-        if len(carry):
-            digits[carry, used[carry] - 1] += np.uint32(1)
-        low[:k] = sums & _WINDOW
-        span[:k] = unit * share
-        shift(np.flatnonzero(span[:k] <= _LOW))
-
-    def shift(out: np.ndarray) -> None:
-        digits[out, used[out]] = low[out] >> _DIGIT
-        used[out] += 1
-        low[out] = (low[out] & _LOW) << _DIGIT
-        span[out] <<= _DIGIT
-
-    for t in range(BLOCK if blocks > 1 else tail):
-        k = blocks if t < tail else blocks - 1
-        at = lanes[:k] * BLOCK + t
-        now = ids[at]
-        one, two, counts = models.predict(k)
-        right = np.where(two == now + 1, 2, (one == now + 1).astype(np.int64))
-        total = counts.sum(axis=1)
-        start = np.where(right == 0, 0, np.where(right == 1, counts[:, 0], counts[:, 0] + counts[:, 1]))
-        put(k, start.astype(np.uint64), counts[lanes[:k], right], total)
-        new = right == 0
-        put(k, np.where(new, start_of[at], 0).astype(np.uint64),
-            np.where(new, share_of[at], _TOTAL).astype(np.uint64), np.uint64(_TOTAL))
-        models.learn(now, right, total)
-    shift(lanes)
-    shift(lanes)
-    while len(over := np.argwhere(digits > _LOW)):
-        digits[over[:, 0], over[:, 1]] &= np.uint32(_LOW)
-        np.add.at(digits, (over[:, 0], over[:, 1] - 1), 1)
+    parts = [part for group in _groups(len(ids)) for part in _encode_blocks(index[group], shares)]
     table = zlib.compress(np.concatenate([np.diff(names, prepend=0), shares]).astype("<i4").tobytes())
-    raw = ids.astype("<i4")
-    sums = np.array([zlib.crc32(raw[b * BLOCK:(b + 1) * BLOCK]) for b in range(blocks)], dtype="<u4")
-    data = digits.astype("<u4")[:, 1:, None].view(np.uint8)[:, :, :3]
-    parts = [data[b, :used[b] - 1].tobytes() for b in range(blocks)]
-    return b"".join([_HEAD.pack(_MAGIC, len(ids), len(table)), table, sums.tobytes(),
-                     (used - 1).astype("<u4").tobytes(), *parts])
+    sizes = np.array([len(part) for part in parts], dtype="<u4")
+    return b"".join([_HEAD.pack(_MAGIC, len(ids), len(table)), table, _checksums(ids).tobytes(), sizes.tobytes(), *parts])
 
 
 def decode_ids(coded: bytes) -> np.ndarray:
@@ -166,55 +280,18 @@ def decode_ids(coded: bytes) -> np.ndarray:
     at = _HEAD.size
     table = np.frombuffer(zlib.decompress(coded[at:at + size]), dtype="<i4").astype(np.int64).reshape(2, -1)
     names, shares = np.cumsum(table[0]), table[1]
-    starts = (np.cumsum(shares) - shares).astype(np.uint64)
-    symbol = np.repeat(np.arange(len(names)), shares)
-    shares = shares.astype(np.uint64)
-    blocks = -(-n // BLOCK)
-    tail = n - (blocks - 1) * BLOCK
     at += size
-    sums, used = np.frombuffer(coded, dtype="<u4", count=2 * blocks, offset=at).reshape(2, -1)
-    at += 8 * blocks
-    first = np.cumsum(used, dtype=np.int64) - used
-    data = np.frombuffer(coded, dtype=np.uint8, offset=at).reshape(-1, 3).astype(np.uint64)
-    digits = np.concatenate([data[:, 0] | data[:, 1] << np.uint64(8) | data[:, 2] << np.uint64(16), [np.uint64(0)]])
-    value = digits[first] << _DIGIT | digits[first + 1]
-    span = np.full(blocks, 1 << 48, dtype=np.uint64) - np.uint64(1)
-    after = first + 2
-    models = _Models(blocks)
-    lanes = np.arange(blocks)
-    ids = np.zeros(blocks * BLOCK, dtype=np.int64)
-
-    def take(k: int, unit: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
-        value[:k] -= unit * start
-        span[:k] = unit * share
-        more = np.flatnonzero(span[:k] <= _LOW)
-        value[more] = value[more] << _DIGIT | digits[np.minimum(after[more], len(digits) - 1)]
-        after[more] += 1
-        span[more] <<= _DIGIT
-
-    for t in range(BLOCK if blocks > 1 else tail):
-        k = blocks if t < tail else blocks - 1
-        one, two, counts = models.predict(k)
-        total = counts.sum(axis=1)
-        unit = span[:k] // total
-        spot = np.minimum(value[:k] // unit, total - np.uint64(1))
-        bound = counts[:, 0] + counts[:, 1]
-        right = (spot >= counts[:, 0]).astype(np.int64) + (spot >= bound)
-        start = np.where(right == 0, 0, np.where(right == 1, counts[:, 0], bound)).astype(np.uint64)
-        take(k, unit, start, counts[lanes[:k], right])
-        new = right == 0
-        unit = span[:k] // np.uint64(_TOTAL)
-        found = symbol[np.minimum(value[:k] // unit, np.uint64(_TOTAL - 1)).astype(np.int64)]
-        take(k, unit, np.where(new, starts[found], 0).astype(np.uint64),
-             np.where(new, shares[found], _TOTAL).astype(np.uint64))
-        now = np.where(new, names[found], np.where(right == 1, one, two) - 1)
-        ids[lanes[:k] * BLOCK + t] = now
-        models.learn(now, right, total)
-    raw = ids.astype("<i4")
-    for b in range(blocks):
-        if zlib.crc32(raw[b * BLOCK:min((b + 1) * BLOCK, n)]) != sums[b]:
-            raise ValueError(f"block {b} of a segment is damaged")
-    return ids[:n]
+    blocks = -(-n // BLOCK)
+    sums, sizes = np.frombuffer(coded, dtype="<u4", count=2 * blocks, offset=at).reshape(2, -1)
+    data = np.frombuffer(coded, dtype=np.uint8, offset=at + 8 * blocks)
+    first = np.cumsum(sizes, dtype=np.int64) - sizes
+    ids = names[np.concatenate([
+        _decode_blocks(data, first[group.start // BLOCK:-(-group.stop // BLOCK)], group.stop - group.start, shares)
+        for group in _groups(n)])]
+    damaged = np.flatnonzero(_checksums(ids) != sums)
+    if len(damaged):
+        raise ValueError(f"block {damaged[0]} of a segment is damaged")
+    return ids
 
 
 SEGMENTS = "part int, before long, doc_ids array<long>, sizes array<int>, n_ids long, ids binary"
