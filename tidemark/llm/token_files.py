@@ -9,7 +9,8 @@ models and has its own checksum, so that damage stays local and many blocks are
 coded side by side, one id of each at a time, in numpy. Three predictions of the
 next id are added up by weight: its frequency (order 0), what followed the last id
 before (order 1), and what followed the last two (order 2). The coder narrows its
-interval to the id's share of that sum. Frequencies and weights adapt in each block.
+interval to the id's share of that sum. Orders 1 and 2 and all weights adapt in each block; the
+frequencies are those of the segment.
 """
 
 from __future__ import annotations
@@ -34,16 +35,14 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 BLOCK = 4096
-SEGMENT = 1 << 20  # ids; a segment ends with the document that reaches this number
+SEGMENT = 1 << 22  # ids; a segment ends with the document that reaches this number
 _WINDOW_BITS = 56  # the coder's interval lies in so many bits; full bytes leave at the top
 _KEEP = 1 << (_WINDOW_BITS - 8)
 _WINDOW = (1 << _WINDOW_BITS) - 1
 _SHARES = 1 << 17  # frequencies of a segment add up to this
-_RENEW = 128  # steps after which a block's own frequencies are brought up to date
-_RECENT = 1024  # weight of an id of the block among the frequencies
-_MOST = _SHARES + 2 * _RENEW * _RECENT  # frequencies of a block add up to less
 _WEIGHTS = 1 << 12  # weights of the three orders add up to this
-_SIDE_BY_SIDE = 256  # blocks coded at once
+_TOTAL = _SHARES * _WEIGHTS
+_SIDE_BY_SIDE = 1024  # blocks coded at once
 _SLOTS = 4096  # contexts remembered per block and order
 _SURE = 4  # a prediction's record: 0 if there is none, then 1 to 4 by how often it was right
 _HEAD = struct.Struct("<4sII")
@@ -66,35 +65,19 @@ _START = _starting_counts()
 class _Mixer:
     """The mixed predictions for blocks side by side; ids are positions in the segment's table.
 
-    Order 0 gives every id the frequency it has in the segment, plus that of the block's
-    last ids. Orders 1 and 2 name the id that followed the last one, or the last two, before.
+    Order 0 gives every id the frequency it has in the segment. Orders 1 and 2 name the id that followed the last one, or the last two, before.
     Their weights follow how often each was right in this block.
     """
 
     def __init__(self, blocks: int, shares: np.ndarray):
         self.lanes = np.arange(blocks)
-        self.shares = shares.astype(np.int32)
-        self.own = np.zeros((blocks, len(shares)), dtype=np.int32)
-        self.offset = (self.lanes * _MOST).astype(np.int32)[:, None]
-        self.below = np.empty((blocks, len(shares) + 1), dtype=np.int32)
-        self.table = self.below.reshape(-1)
-        self.row_start = self.lanes * self.below.shape[1]
+        self.below = np.concatenate([[0], np.cumsum(shares)])
+        self.shares = shares
+        self.holder = np.repeat(np.arange(len(shares)), shares)
         self.followers = np.zeros((2, blocks * _SLOTS), dtype=np.int32)
         self.right = np.tile(_START, (blocks, 1))
         self.last = np.zeros(blocks, dtype=np.int64)
         self.before = np.zeros(blocks, dtype=np.int64)
-        self.news: list[np.ndarray] = []
-        self._renew()
-
-    def _renew(self) -> None:
-        self.own >>= 1
-        for ids in self.news:
-            self.own[self.lanes[:len(ids)], ids] += _RECENT
-        self.news = []
-        self.below[:, 0] = 0
-        np.cumsum(self.own + self.shares, axis=1, out=self.below[:, 1:])
-        self.all = self.below[:, -1].astype(np.int64)
-        self.below += self.offset  # so that the tables of all blocks are one ascending table
 
     def predict(self, k: int) -> None:
         """Predictions of orders 1 and 2 and the weights of all orders, for the first k blocks."""
@@ -110,15 +93,13 @@ class _Mixer:
         self.rest = _WEIGHTS - first - second
         # Where both orders name the same id, all their weight counts as that of order 2.
         self.guesses = np.where(same, 0, one) - 1, two - 1
-        self.extras = np.where(same, 0, first) * self.all[:k], np.where(same, first + second, second) * self.all[:k]
+        self.extras = np.where(same, 0, first) * _SHARES, np.where(same, first + second, second) * _SHARES
 
     def _own_part(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = self.row_start[:len(ids)] + ids
-        start = self.table.take(at)
-        return (start - self.offset[:len(ids), 0]) * self.rest, (self.table.take(at + 1) - start) * self.rest
+        return self.below.take(ids) * self.rest, self.shares.take(ids) * self.rest
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and length of the ids' parts of ``_WEIGHTS * all``, the three predictions added up."""
+        """Start and length of the ids' parts of ``_TOTAL``, the three predictions added up."""
         start, length = self._own_part(ids)
         for guess, extra in zip(self.guesses, self.extras):
             start += (guess < ids) * extra
@@ -138,8 +119,7 @@ class _Mixer:
             found[inside] = guess[inside]
             spot = spot - np.where(ahead, extra, 0)
         other = np.flatnonzero(found < 0)
-        wanted = (spot[other] // self.rest[other] + self.offset[other, 0]).astype(np.int32)
-        found[other] = self.table.searchsorted(wanted, side="right") - 1 - self.row_start[other]
+        found[other] = self.holder.take(spot[other] // self.rest[other])
         return found
 
     def learn(self, ids: np.ndarray) -> None:
@@ -151,9 +131,6 @@ class _Mixer:
         for followers, at, known in zip(self.followers, self.at, self.known):
             followers[at] = (ids + 1) << 3 | np.where(known >> 3 == ids + 1, np.minimum((known & 7) + 1, _SURE), 1)
         self.before[:k], self.last[:k] = self.last[:k], ids + 1
-        self.news.append(ids)
-        if len(self.news) == _RENEW:
-            self._renew()
 
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +170,7 @@ def _encode_blocks(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
         now = ids[lanes[:k] * BLOCK + t]
         mixer.predict(k)
         start, length = mixer.interval(now)
-        unit = span[:k] // (mixer.all[:k] * _WEIGHTS)
+        unit = span[:k] // _TOTAL
         low[:k] += unit * start
         carry = np.flatnonzero(low[:k] > _WINDOW)
         out[carry, used[carry] - 1] += 1
@@ -230,9 +207,8 @@ def _decode_blocks(coded: np.ndarray, first: np.ndarray, n: int, shares: np.ndar
     ids = np.zeros(blocks * BLOCK, dtype=np.int64)
     for t, k in _steps(n):
         mixer.predict(k)
-        total = mixer.all[:k] * _WEIGHTS
-        unit = span[:k] // total
-        now = mixer.find(np.minimum(value[:k] // unit, total - 1))
+        unit = span[:k] // _TOTAL
+        now = mixer.find(np.minimum(value[:k] // unit, _TOTAL - 1))
         start, length = mixer.interval(now)
         value[:k] -= unit * start
         span[:k] = unit * length
