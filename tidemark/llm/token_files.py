@@ -65,8 +65,9 @@ _START = _starting_counts()
 class _Mixer:
     """The mixed predictions for blocks side by side; ids are positions in the segment's table.
 
-    Order 0 gives every id the frequency it has in the segment. Orders 1 and 2 name the id that followed the last one, or the last two, before.
-    Their weights follow how often each was right in this block.
+    Order 0 gives every id the frequency it has in the segment. Orders 1 and 2 name the id
+    that followed the last one, or the last two, before. Their weights follow how often each
+    was right in this block.
     """
 
     def __init__(self, blocks: int, shares: np.ndarray):
