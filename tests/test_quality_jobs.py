@@ -81,6 +81,14 @@ def test_buoy_cross_checks_match_all_pairs(spark):
     assert want["A"][1] > 0
 
 
+def test_buoy_cross_checks_broadcast_no_side_of_the_pairs(spark):
+    df = spark.createDataFrame(
+        [("A", START, 0.0, 0.0, 12.0)],
+        "buoy_id string, timestamp timestamp_ntz, latitude double, longitude double, normalized_value double")
+    plan = buoy_cross_checks(df)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [cell_lat" in plan
+
+
 def test_dry_streaks_by_season_date(spark):
     columns = ["Post-monsoon_2015 (m)", "Pre-monsoon_2015 (m)", "Pre-monsoon_2016 (m)", "Post-monsoon_2016", "monsoon note"]
     rows = [(1, "w1", "10", "70", " Dry", "DRY", "dry", "3.5", "dry"),
