@@ -163,3 +163,15 @@ def test_empty_batch_writes_nothing(spark):
     assert not store.is_committed("signals", "c1")
     assert load_into_store(store, load_drifting(spark.createDataFrame(DRIFT_ROWS, DRIFT_COLS), 1), "c2") == 6
     assert load_into_store(store, load_drifting(spark.createDataFrame(DRIFT_ROWS, DRIFT_COLS), 1), "c2") == 6
+
+
+def test_station_lines_are_reduced_by_code_and_time(spark):
+    lines = spark.createDataFrame(
+        [(1, "S", "2024-03-01 00:00:00", "7"), (0, "S", "2024-03-01T00:00Z", "5"), (2, "S", "MM", "9")],
+        "line_no long, station_code string, timestamp string, water_temp string")
+    stations = spark.createDataFrame([("S", 1.0, 2.0, "ref")] * 2,
+                                     "station_code string, latitude double, longitude double, source_reference string")
+    signals = load_station(lines, stations, 1)
+    assert [(r.source_id, r.normalized_value) for r in signals.collect()] == [("S_2024-03-01 00:00:00", 5.0)]
+    plan = signals._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(station_code" in plan and "hashpartitioning(source_id" not in plan
