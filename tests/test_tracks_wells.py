@@ -3,8 +3,10 @@
 import datetime as dt
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from helpers import vincenty_m
-from tidemark.plans import tracks, wells
+from tidemark.plans import stations, tracks, wells
 from tidemark.sources.tables import read_raw
 
 
@@ -111,7 +113,6 @@ def test_forecast_beats_last_value_on_held_out_year(spark, small_dir):
 
 def test_feed_backlog_against_pandas(spark, small_dir):
     import pandas as pd
-    from tidemark.plans import stations
     from tidemark.functions.text import station_timestamp
     raw = read_raw(spark, small_dir, "station_readings")
     parsed = raw.select("station_code", "line_no", "received_at",
@@ -122,3 +123,13 @@ def test_feed_backlog_against_pandas(spark, small_dir):
     want = {k: len(g) for k, g in late.groupby(["station_code", "date"])}
     got = {(r.station_code, r.date): r.late_lines for r in stations.station_feed_backlog_job(spark, small_dir).collect()}
     assert got == want
+
+
+def test_feed_backlog_sorts_no_lines(spark):
+    lines = spark.createDataFrame(
+        [("S", 1, "2024-03-01 23:00:00", "2024-03-02 01:00:00"), ("S", 1, "2024-03-01 23:00:00", "2024-03-02 02:00:00")],
+        "station_code string, line_no long, timestamp string, received_at string").withColumn(
+        "received_at", F.col("received_at").cast("timestamp_ntz"))
+    backlog = stations.station_feed_backlog(lines)
+    assert [(r.late_lines, r.max_delay_minutes) for r in backlog.collect()] == [(1, 120.0)]
+    assert "SortAggregate" not in backlog._jdf.queryExecution().executedPlan().toString()

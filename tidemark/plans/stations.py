@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import station_timestamp
 from tidemark.functions.clock import micros_between, minutes_between
-from tidemark.operators.dedup import keep_first
+from tidemark.operators.barrier import pin
 from tidemark.operators.ids import stable
 from tidemark.operators.normalize import load_station
 from tidemark.operators.series import gaps_longer_than, overlapping
@@ -99,9 +99,11 @@ def station_feed_backlog(raw_lines: DataFrame) -> DataFrame:
     appears only when it has such lines. This sizes the lateness allowance
     a live feed needs.
     """
-    lines = raw_lines.select("station_code", "line_no", "received_at",
-                             station_timestamp("timestamp").alias("ts")).where(F.col("ts").isNotNull())
-    once = keep_first(lines, ["line_no"], ["received_at"])
+    # Pinned, so that no filter parses the times again.
+    lines = pin(raw_lines.select("station_code", "line_no", "received_at", station_timestamp("timestamp").alias("ts")), "ts")
+    # Copies of a line agree in all but their arrival.
+    once = lines.where(F.col("ts").isNotNull()).groupBy("line_no", "station_code", "ts").agg(
+        F.min("received_at").alias("received_at"))
     day_end = F.date_add(F.col("ts").cast("date"), 1).cast("timestamp_ntz")
     delay_min = minutes_between(F.col("ts"), F.col("received_at"))
     return (once.where(F.col("received_at") >= day_end)
