@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import normalize
 from tidemark.operators.normalize import (
     REASON, load_drifting, load_station, load_wells, tag_drifting, tag_station, tag_wells,
 )
@@ -175,3 +176,12 @@ def test_station_lines_are_reduced_by_code_and_time(spark):
     assert [(r.source_id, r.normalized_value) for r in signals.collect()] == [("S_2024-03-01 00:00:00", 5.0)]
     plan = signals._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(station_code" in plan and "hashpartitioning(source_id" not in plan
+
+
+def test_more_station_lines_are_dealt_to_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(normalize, "LINES_PER_TASK", 10)
+    rows = [("S1", n, f"2024-01-01 00:{n % 60:02d}:00" if n else None, "1.5") for n in range(200)]
+    lines = spark.createDataFrame(rows, "station_code string, line_no long, timestamp string, water_temp string")
+    timed = normalize.timed_lines(lines, "line_no")
+    assert timed.rdd.getNumPartitions() == 20
+    assert timed.count() == 199
