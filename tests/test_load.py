@@ -123,3 +123,14 @@ def test_interrupted_loads_never_share_dataset_ids(spark, small_dir):
     registered = store.registry()
     assert registered.count() == registered.select("dataset_id").distinct().count()
     assert registered.count() == read_registry(spark, small_dir).count() + 6
+
+
+def test_restart_uses_the_kept_batch_and_leaves_out_what_others_stored(spark, small_dir):
+    store = _store(spark, small_dir)
+    raw = load.RawInputs.from_tables(spark, small_dir)
+    with pytest.raises(load.LoadInterrupted):
+        load.run_full_load(spark, store, raw, TS, stop_after="batch")
+    assert store.is_committed("batch", load.run_id_for(TS))
+    other = load.run_full_load(spark, store, raw, "2026-02-03 00:00:00")
+    assert not other.isEmpty()
+    assert load.run_full_load(spark, store, raw, TS).isEmpty()
