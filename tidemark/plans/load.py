@@ -43,7 +43,9 @@ from tidemark.operators.normalize import (
     seasonal_columns, tag_drifting, tag_station, tag_wells, unpivot_wells,
 )
 from tidemark.operators.registry import DEFAULT_SOURCES, register_datasets
-from tidemark.schema import BATCH_COLUMNS, DRIFTING_FEATURE, NATURAL_KEY, REGISTRY_COLUMNS, REGISTRY_SCHEMA, SIGNAL_COLUMNS
+from tidemark.schema import (
+    BATCH_COLUMNS, DRIFTING_FEATURE, NATURAL_KEY, REGISTRY_COLUMNS, REGISTRY_SCHEMA, SIGNAL_COLUMNS,
+)
 from tidemark.session import new_work_dir
 from tidemark.sources.csv import read_csv_text
 from tidemark.sources.store import SignalStore
@@ -451,7 +453,7 @@ def load_one_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class BatchInvalid(RuntimeError):
-    """The normalised batch breaks a signal constraint; no signal or registration of it was stored, only its violations."""
+    """The normalised batch breaks a signal constraint; its violations were stored, no signal or registration."""
 
 
 def known_registrations(store: SignalStore) -> DataFrame:
