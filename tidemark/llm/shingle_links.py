@@ -9,12 +9,11 @@ similarity of at least 0.9.
    differ in at most 2u/19 of them. Elements are dealt into one part more than that,
    by hash, so that at least one part is equal in both. A passage that many texts share
    fills no part by itself, so it brings no texts together.
-3. Texts connected by equal parts form a neighbourhood, which is searched through
-   inverted lists in the manner of DivideSkip: of a text's lists, the longest are set
-   aside; the short ones are merged with a heap; a text found there is looked up in the
-   long ones by binary search, for as long as it can still reach the overlap that it
-   needs. Only connected groups are wanted, so a text leaves the lists once it is found
-   and is then searched for itself.
+3. Texts connected by equal parts form a neighbourhood, in which overlaps are counted.
+   Elements that few texts hold are counted through inverted lists. Those that many
+   hold, as variants of one text do, are bits of each text, so 64 of them are compared
+   at once. Only connected groups are wanted, so a text leaves the neighbourhood once it
+   is found and is then searched for itself.
 
 Neighbourhoods with many elements are cut into blocks, and every pair of blocks is
 searched in a task of its own.
@@ -22,9 +21,6 @@ searched in a task of its own.
 
 from __future__ import annotations
 
-import heapq
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -39,6 +35,7 @@ from tidemark.sources.tables import read_table
 RUN = 3  # words
 SHARED, OF_ALL = 90, 100  # two sets link when OF_ALL * intersection >= SHARED * union
 BLOCK = 1 << 20  # elements
+COMMON = 64  # an element is common when more than one in this many sets holds it
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 _words = Memory(xxhash.xxh3_64_intdigest)
@@ -110,46 +107,52 @@ def _elements(texts: pa.Array) -> pa.Array:
 
 
 class OverlapSearch:
-    """Inverted lists of a collection of sets, which sets leave once they are found."""
+    """A collection of sets, which sets leave once they are found.
+
+    Elements that many sets hold are bits of each set; the others have lists of their holders.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(len(sets)), self.sizes)
         _, element, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        order = np.argsort(element, kind="stable")
-        self.lists = np.split(owner[order], np.cumsum(holders)[:-1])
-        self.elements = np.split(element, np.cumsum(self.sizes)[:-1])
+        common = holders * COMMON > len(sets)
+        bit = (np.cumsum(common) - 1)[element]
+        self.bits = np.zeros((len(sets), -(-int(common.sum()) // 64)), dtype=np.uint64)
+        held = common[element]
+        np.bitwise_or.at(self.bits, (owner[held], bit[held] >> 6), np.uint64(1) << (bit[held] & 63).astype(np.uint64))
+        self.common = np.bincount(owner[held], minlength=len(sets))
+        # An element of a single set links nothing.
+        listed = ~held & (holders[element] > 1)
+        order = np.argsort(element[listed], kind="stable")
+        self.holders = owner[listed][order]
+        self.ends = np.cumsum(np.where(common | (holders < 2), 0, holders))
+        self.starts = np.concatenate([[0], self.ends[:-1]])
+        self.listed = np.split(element[listed], np.cumsum(np.bincount(owner[listed], minlength=len(sets)))[:-1])
         self.present = np.ones(len(sets), dtype=bool)
 
     def take(self, query: int) -> list[int]:
-        """The present sets that link with a set. They leave the lists."""
-        size = int(self.sizes[query])
-        lists = []
-        for element in self.elements[query].tolist():
-            held = self.lists[element]
-            if len(held):
-                present = self.present[held]
-                if not present.all():
-                    held = self.lists[element] = held[present]
-                if len(held):
-                    lists.append(held)
+        """The present sets that link with a set. They leave the collection."""
+        size, elements = int(self.sizes[query]), self.listed[query]
         # A linked set is no smaller than the overlap, so the overlap is at least this share of the query.
-        least = -(-size * SHARED // OF_ALL)
-        if len(lists) < least:
+        missing = -(-size * SHARED // OF_ALL) - int(self.common[query])
+        if len(elements) < missing:
             return []
-        lists.sort(key=len)
-        short, long = lists[:len(lists) - least + 1], lists[len(lists) - least + 1:]
-        merged = [(found, sum(1 for _ in same)) for found, same in groupby(heapq.merge(*map(np.ndarray.tolist, short)))]
-        found, overlap = (np.array(column) for column in zip(*merged))
+        lists = [self.holders[a:b] for a, b in zip(self.starts[elements].tolist(), self.ends[elements].tolist())]
+        found, overlap = np.unique(np.concatenate(lists), return_counts=True) if lists else (np.empty(0, int),) * 2
+        if missing > 0:  # the common elements alone do not suffice
+            chosen = self.present[found] & (overlap >= missing)
+            found, overlap = found[chosen], overlap[chosen]
+        else:
+            listed, counts = found, overlap
+            found = np.flatnonzero(self.present)
+            overlap = np.zeros(len(self.sizes), dtype=np.int64)
+            overlap[listed] = counts
+            overlap = overlap[found]
         needed = -(-(size + self.sizes[found]) * SHARED // (OF_ALL + SHARED))
-        for left, held in zip(range(len(long), 0, -1), long):
-            possible = overlap + left >= needed
-            if not possible.all():
-                found, overlap, needed = found[possible], overlap[possible], needed[possible]
-            if not len(found):
-                return []
-            at = np.minimum(np.searchsorted(held, found), len(held) - 1)
-            overlap = overlap + (held[at] == found)
+        possible = overlap + np.minimum(self.common[query], self.common[found]) >= needed
+        found, overlap, needed = found[possible], overlap[possible], needed[possible]
+        overlap = overlap + np.bitwise_count(self.bits[found] & self.bits[query]).sum(axis=1, dtype=np.int64)
         linked = found[overlap >= needed]
         self.present[linked] = False
         return linked.tolist()
