@@ -66,15 +66,16 @@ class SignalStore:
         names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
         return sorted(name.removeprefix("commit=") for name in names if name.startswith("commit="))
 
-    def read_appends(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """Every committed append of a table, or None when there is none."""
+    def read_appends(self, table: str, schema: T.StructType | None = None, before: str | None = None) -> DataFrame | None:
+        """Every committed append of a table (with an id ``before`` this one), or None when there is none."""
         path = self.table_dir(table)
         if not self.commit_ids(table):
             return None
         reader = self.spark.read.option("basePath", path)
         if schema is not None:
             reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("commit", T.StringType())]))
-        return reader.parquet(path).drop("commit")
+        appends = reader.parquet(path)
+        return (appends if before is None else appends.where(appends["commit"] < before)).drop("commit")
 
     def read_commit(self, table: str, commit_id: str) -> DataFrame:
         schema = self.SCHEMAS.get(table)
