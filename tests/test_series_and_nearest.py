@@ -163,3 +163,14 @@ def test_totals_of_an_empty_table(spark, small_dir):
     rows = signal_reports.signal_totals_by_level(read_signals(spark, small_dir).where(F.lit(False))).collect()
     assert [tuple(r) for r in rows] == [("all", None, None, None, 0, 0, 0, None, None)]
     assert spatial.nearest_stations_job(spark, small_dir).count() > 0
+
+
+def test_few_small_places_are_still_measured_by_several_tasks(spark):
+    # All in one cell, and far too small to be split by size.
+    places = spark.range(2000).selectExpr("10 + id / 10000 AS latitude", "20.0D AS longitude")
+    points = spark.createDataFrame([("a", 10.0, 21.0), ("b", 11.0, 21.0)], "code string, latitude double, longitude double")
+    measured = nearest_points(places, points, "code", 1)
+    assert measured.count() == 2000
+    cores = spark.sparkContext.defaultParallelism
+    plan = measured._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [latitude" in plan and f"], {cores}" in plan

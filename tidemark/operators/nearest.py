@@ -23,6 +23,8 @@ from tidemark.operators.ids import stable
 CELLS = (30.0, 6.0, 1.2)  # degrees; each divides the one before
 # Distances on the ellipsoid differ from those on a sphere by less than this share.
 FLATTENING_MARGIN = 0.007
+# Places that one task measures. Their rows are small but costly, so their size is no guide.
+PLACES_PER_TASK = 100_000
 PAIR = ("latitude", "longitude", "_lat", "_lon")  # a place and a point
 
 
@@ -78,6 +80,8 @@ def nearest_points(places: DataFrame, points: DataFrame, code: str, k: int) -> D
     # The pole itself belongs to the cells below it.
     y = F.least(F.floor(F.col("latitude") / finest), F.lit(round(90 / finest) - 1))
     spots = spots.withColumns({"_y": y, "_x": F.floor(wrap_longitude(F.col("longitude")) / finest)})
+    spots = stable(spots)
+    parts = max(spots.sparkSession.sparkContext.defaultParallelism, -(-spots.count() // PLACES_PER_TASK))
     occupied = stable(spots.select("_y", "_x").distinct())
     first = CELLS[0]
     everywhere = F.array(*[F.struct(F.lit(a).cast("long").alias("_y"), F.lit(b).cast("long").alias("_x"))
@@ -95,7 +99,8 @@ def nearest_points(places: DataFrame, points: DataFrame, code: str, k: int) -> D
         else:
             kept = kept.join(cells, ["_y", "_x"], "left_semi")
         kept = _prune(kept, size, k)
-    measured = _with_metres(spots.join(kept, ["_y", "_x"]).drop("_y", "_x"))
+    pairs = spots.join(kept, ["_y", "_x"]).drop("_y", "_x")
+    measured = _with_metres(pairs.repartition(parts, "latitude", "longitude"))
     rank = F.row_number().over(Window.partitionBy("latitude", "longitude").orderBy("distance_m", code))
     return measured.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "latitude", "longitude", "rank", code, "distance_m")
