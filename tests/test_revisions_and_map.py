@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import vincenty_m
-from tidemark.operators.normalize import REASON, REF
+from tidemark.operators.normalize import REASON, REF, tag_drifting
 from tidemark.plans import revisions, wells
 from tidemark.schema import NATURAL_KEY, SIGNAL_SCHEMA
 from tidemark.sources.tables import read_signals
@@ -37,6 +37,28 @@ def test_last_delivered_value_replaces_every_stored_copy(spark):
     assert changes.isEmpty() and again.exceptAll(revised).isEmpty()
 
 
+def test_newest_station_values_are_reduced_by_hashing_short_keys(spark):
+    stations = spark.createDataFrame([("s", 1.0, 2.0, "r"), ("s", 1.0, 2.0, "other"), ("s", 3.0, 4.0, "r"), ("t", None, 2.0, "r")],
+                                     "station_code string, latitude double, longitude double, source_reference string")
+    # Made-up lines: a time three times, the last without a value; no time; a station without a position.
+    lines = [(1, "s", "2024-01-01 00:00", "1.5"), (3, "s", "2024-01-01 00:00", "NA"), (2, "s", "2024-01-01 00:00:00", "2.5"),
+             (4, "s", "soon", "3.5"), (5, "t", "2024-01-01 00:00", "4.5")]
+    raw = spark.createDataFrame(lines, "line_no long, station_code string, timestamp string, water_temp string")
+    newest = revisions.newest_station_values(raw, stations)
+    assert sorted((r.source_id, r.timestamp, r.latitude, r._value) for r in newest.collect()) == [
+        ("s_2024-01-01 00:00:00", T0, 1.0, 2.5), ("s_2024-01-01 00:00:00", T0, 3.0, 2.5)]
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_join_with_newest_values_parses_each_cell_once(spark):
+    columns = ("year", "month", "day", "time", "latitude", "longitude", "water_temp")
+    raw = spark.createDataFrame([(1, *"2024 1 1 0 1 2 3".split())], ["row_no", *columns])
+    newest = revisions.newest_values(tag_drifting(raw, None))
+    joined = spark.createDataFrame([_signal(1, "a", 1.0)], SIGNAL_SCHEMA).join(newest, NATURAL_KEY, "left")
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == len(columns)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_revision_keeps_every_row(spark, folder, request):
     tables = request.getfixturevalue(folder)
